@@ -72,6 +72,17 @@ def parse_once(df: DataFrame, text: Column, schema_ddl: str, alias: str) -> Data
     return df.select("*", F.explode(F.array(parsed)).alias(alias))
 
 
+def fence(df: DataFrame, keep, computed) -> DataFrame:
+    """Select ``keep`` and the ``computed`` columns, the latter behind a
+    one-row generator.
+
+    Later filters then refer to the computed columns by name; without the
+    fence the optimizer pushes filters below the projection by inlining the
+    (large) binding expressions into them, once per reference.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*computed))))
+
+
 def root_is_null(text: Column) -> Column:
     """True when the text's first JSON value is the literal null."""
     return F.coalesce(text.rlike(_ROOT_NULL), F.lit(False))
@@ -99,61 +110,70 @@ def leaf_json(v: Column) -> Column:
     return F.to_json(v)
 
 
-def int_leaf(v: Column) -> tuple[Column, Column]:
-    """Bind a leaf to a 32-bit integer the way the senders' mapper does.
+def leaf_facts(v: Column, numeric: bool = False) -> Column:
+    """What binding needs to know about one leaf, computed once.
+
+    A struct of ``kind`` (see :func:`variant_kind`) and ``text``; with
+    ``numeric`` also ``num`` (the value as double) and ``whole`` (as bigint).
+    Binders read these fields instead of re-deriving them, which keeps the
+    expression trees of wide schemas small.
+    """
+    fields = [variant_kind(v).alias("kind"), leaf_text(v).alias("text")]
+    if numeric:
+        fields += [F.try_variant_get(v, "$", "double").alias("num"),
+                   F.try_variant_get(v, "$", "bigint").alias("whole")]
+    return F.struct(*fields)
+
+
+def bind_int(f: Column) -> tuple[Column, Column]:
+    """Bind numeric leaf facts to a 32-bit integer the way the senders'
+    mapper does.  Returns ``(ok, value)``.
 
-    Returns ``(ok, value)``.  Accepted: an integer in range; a fraction or
-    exponent number in range, truncated toward zero; a string holding a
-    signed integer in range (white space around it is ignored); the empty
-    string and null, both giving null.  Booleans, objects, arrays and other
-    strings are binding errors.
+    Accepted: an integer in range; a fraction or exponent number in range,
+    truncated toward zero; a string holding a signed integer in range (white
+    space around it is ignored); the empty string and null, both giving
+    null.  Booleans, objects, arrays and other strings are binding errors.
     """
-    kind = variant_kind(v)
-    as_long = F.try_variant_get(v, "$", "bigint")
-    as_double = F.try_variant_get(v, "$", "double")
-    text = leaf_text(v)
+    kind, text = f["kind"], f["text"]
     trimmed = strip_control(text)
     text_long = F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("bigint"))
-    long_ok = F.coalesce(as_long.between(_INT_MIN, _INT_MAX), F.lit(False))
-    text_ok = F.coalesce(text_long.between(_INT_MIN, _INT_MAX), F.lit(False))
-    number_ok = F.coalesce(as_double.between(float(_INT_MIN), float(_INT_MAX)), F.lit(False))
     ok = (
         F.when(kind.isNull() | (kind == "VOID"), True)
-        .when(kind == "BIGINT", long_ok)
-        .when(kind.isin("DECIMAL", "DOUBLE"), number_ok)
-        .when(kind == "STRING", (text == "") | text_ok)
+        .when(kind == "BIGINT", F.coalesce(f["whole"].between(_INT_MIN, _INT_MAX), F.lit(False)))
+        .when(kind.isin("DECIMAL", "DOUBLE"),
+              F.coalesce(f["num"].between(float(_INT_MIN), float(_INT_MAX)), F.lit(False)))
+        .when(kind == "STRING",
+              (text == "") | F.coalesce(text_long.between(_INT_MIN, _INT_MAX), F.lit(False)))
         .otherwise(False)
     )
     value = (
-        F.when(kind == "BIGINT", as_long.cast("int"))
-        .when(kind.isin("DECIMAL", "DOUBLE"), as_double.try_cast("int"))
-        .when((kind == "STRING") & (text != ""), text_long.cast("int"))
+        F.when(kind == "BIGINT", f["whole"].try_cast("int"))
+        .when(kind.isin("DECIMAL", "DOUBLE"), f["num"].try_cast("int"))
+        .when(kind == "STRING", text_long.try_cast("int"))
     )
-    return ok, F.when(ok, value)
+    return ok, value
 
 
-def double_leaf(v: Column) -> tuple[Column, Column]:
-    """Bind a leaf to a double: any number, a numeric string, the empty
-    string or null.  Returns ``(ok, value)``; booleans, objects, arrays and
-    other strings are binding errors."""
-    kind = variant_kind(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    text = leaf_text(v)
-    text_double = strip_control(text).try_cast("double")
+def bind_double(f: Column) -> tuple[Column, Column]:
+    """Bind numeric leaf facts to a double: any number, a numeric string, the
+    empty string or null.  Returns ``(ok, value)``; booleans, objects,
+    arrays and other strings are binding errors."""
+    kind, text = f["kind"], f["text"]
+    text_double = F.when(text != "", strip_control(text).try_cast("double"))
     ok = (
         F.when(kind.isNull() | (kind == "VOID"), True)
-        .when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), as_double.isNotNull())
+        .when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), f["num"].isNotNull())
         .when(kind == "STRING", (text == "") | text_double.isNotNull())
         .otherwise(False)
     )
     value = (
-        F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), as_double)
-        .when((kind == "STRING") & (text != ""), text_double)
+        F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), f["num"])
+        .when(kind == "STRING", text_double)
     )
-    return ok, F.when(ok, value)
+    return ok, value
 
 
-def string_leaf(v: Column) -> tuple[Column, Column]:
-    """Bind a leaf to text: any scalar; objects and arrays are errors."""
-    ok = ~is_container(v)
-    return ok, F.when(ok, leaf_text(v))
+def bind_string(f: Column) -> tuple[Column, Column]:
+    """Bind leaf facts to text: any scalar; objects and arrays are errors."""
+    ok = ~F.coalesce(f["kind"].isin("OBJECT", "ARRAY"), F.lit(False))
+    return ok, f["text"]

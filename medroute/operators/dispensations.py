@@ -11,15 +11,18 @@ from medroute.functions import times
 from medroute.functions.json import (
     CORRUPT,
     HEADER_FIELDS,
-    double_leaf,
+    bind_double,
+    fence,
+    bind_int,
+    bind_string,
     header_ddl,
-    int_leaf,
+    is_container,
+    leaf_facts,
     leaf_json,
+    leaf_text,
     parse_once,
     root_is_null,
-    string_leaf,
     struct_ddl,
-    variant_kind,
 )
 from medroute.functions.text import blank
 
@@ -47,19 +50,15 @@ DRUG_FIELDS = (
     ("medicationId", "medication_id", "string"),
 )
 
-DRUG_TYPE = (
-    "struct<" + ", ".join(
-        f"{col}: {dict(string='string', int='int', double='double')[kind]}"
-        for _, col, kind in DRUG_FIELDS
-    ) + ">"
-)
+_SQL_TYPE = {"string": "string", "int": "int", "double": "double"}
+DRUG_TYPE = "struct<" + ", ".join(f"{c}: {_SQL_TYPE[k]}" for _, c, k in DRUG_FIELDS) + ">"
 
 PARSED_COLUMNS = [
     "partition", "offset", "parse_ok", "is_null_payload", "message_id", "msh_timestamp",
     "msh_hmis_code", "has_header", *[c for _, c in BODY_FIELDS], "drugs",
 ]
 
-_BINDERS = {"string": string_leaf, "int": int_leaf, "double": double_leaf}
+_BINDERS = {"string": bind_string, "int": bind_int, "double": bind_double}
 
 
 def _schema() -> str:
@@ -68,6 +67,14 @@ def _schema() -> str:
     return f"msh {header_ddl()}, {body}, dispensedDrugs array<{drug}>, {CORRUPT} string"
 
 
+def _any(cols):
+    return reduce(lambda a, b: a | b, cols)
+
+
+def _all(cols):
+    return reduce(lambda a, b: a & b, cols)
+
+
 def with_dispensation(records: DataFrame, text: str = "value_text") -> DataFrame:
     """Add the strict, typed parse of a dispensation.
 
@@ -75,54 +82,70 @@ def with_dispensation(records: DataFrame, text: str = "value_text") -> DataFrame
     that is neither object nor null, an ``msh`` that is not an object or
     null, ``dispensedDrugs`` that is not an array or null, a drug that is not
     an object or null, an object or array in a text field, or a number field
-    that cannot be coerced (see :func:`medroute.functions.json.int_leaf` and
-    ``double_leaf``).  Fields are null unless the message binds as an object.
+    that cannot be coerced (see :func:`medroute.functions.json.bind_int` and
+    ``bind_double``).  Fields are null unless the message binds as an object.
 
     Adds: is_blank, is_null_payload, parse_ok, has_header, message_id,
-    msh_timestamp, msh_hmis_code, the body fields and ``drugs``.
+    msh_timestamp, msh_hmis_code, the body fields, ``drugs`` and
+    ``_raw_drugs`` (the unbound drug leaves, for the coercion audit).
+
+    The work is staged in projections that each compute a fact once; later
+    stages refer to it by name, which keeps the plan small.
     """
     t = F.col(text)
+    keep = [F.col(c) for c in records.columns]
     parsed = parse_once(records, t, _schema(), "_disp")
     d = F.col("_disp")
     msh = d["msh"]
-    is_blank = blank(t)
-    null_root = root_is_null(t)
-    corrupt = d[CORRUPT].isNotNull()
-
-    header_ok = [string_leaf(msh[k])[0] for k, _ in HEADER_FIELDS]
-    body_ok = [string_leaf(d[k])[0] for k, _ in BODY_FIELDS]
-
-    def drug_ok(x):
-        checks = [_BINDERS[kind](x[k])[0] for k, _, kind in DRUG_FIELDS]
-        return x.isNull() | reduce(lambda a, b: a & b, checks)
-
-    drugs_ok = F.coalesce(F.forall(d["dispensedDrugs"], drug_ok), F.lit(True))
-    leaves_ok = reduce(lambda a, b: a & b, header_ok + body_ok) & drugs_ok
-    parse_ok = ~is_blank & (null_root | (~corrupt & leaves_ok))
-    is_object = parse_ok & ~null_root
-    has_header = is_object & msh.isNotNull()
-
-    def drug_struct(x):
-        fields = [_BINDERS[kind](x[k])[1].alias(col) for k, col, kind in DRUG_FIELDS]
-        return F.when(x.isNotNull(), F.struct(*fields))
-
-    header = {name: F.when(has_header, string_leaf(msh[k])[1]) for k, name in HEADER_FIELDS}
-    body = [F.when(is_object, string_leaf(d[k])[1]).alias(c) for k, c in BODY_FIELDS]
-    drugs = F.when(is_object, F.transform(d["dispensedDrugs"], drug_struct)).cast(f"array<{DRUG_TYPE}>")
-    return parsed.select(
-        *[F.col(c) for c in records.columns],
-        is_blank.alias("is_blank"),
-        (~is_blank & null_root).alias("is_null_payload"),
-        parse_ok.alias("parse_ok"),
+
+    def drug_facts(x):
+        facts = [leaf_facts(x[k], numeric=(kind != "string")).alias(c) for k, c, kind in DRUG_FIELDS]
+        return F.when(x.isNotNull(), F.struct(*facts))
+
+    facts = parsed.select(
+        *keep,
+        blank(t).alias("is_blank"),
+        root_is_null(t).alias("_null_root"),
+        d[CORRUPT].isNotNull().alias("_corrupt"),
+        msh.isNull().alias("_no_msh"),
+        _any([is_container(msh[k]) for k, _ in HEADER_FIELDS]
+             + [is_container(d[k]) for k, _ in BODY_FIELDS]).alias("_bad_text"),
+        *[leaf_text(msh[k]).alias(f"_h_{c}") for k, c in HEADER_FIELDS],
+        *[leaf_text(d[k]).alias(f"_b_{c}") for k, c in BODY_FIELDS],
+        F.transform(d["dispensedDrugs"], drug_facts).alias("_drug_facts"),
+        d["dispensedDrugs"].alias("_raw_drugs"),
+    )
+
+    def bound(f):
+        pairs = [(_BINDERS[kind](f[c]), c) for _, c, kind in DRUG_FIELDS]
+        return F.when(f.isNotNull(), F.struct(
+            _all([ok for (ok, _), _ in pairs]).alias("ok"),
+            F.struct(*[value.alias(c) for (_, value), c in pairs]).alias("drug"),
+        ))
+
+    bound_df = facts.withColumn("_drugs_bound", F.transform("_drug_facts", bound))
+    drugs_ok = F.coalesce(
+        F.forall("_drugs_bound", lambda b: b.isNull() | b["ok"]), F.lit(True))
+    flags = bound_df.withColumn(
+        "parse_ok",
+        ~F.col("is_blank") & (F.col("_null_root") | (~F.col("_corrupt") & ~F.col("_bad_text") & drugs_ok)),
+    ).withColumn("_is_object", F.col("parse_ok") & ~F.col("_null_root"))
+    is_object = F.col("_is_object")
+    has_header = is_object & ~F.col("_no_msh")
+    header = {c: F.when(has_header, F.col(f"_h_{c}")) for _, c in HEADER_FIELDS}
+    drugs = F.when(is_object, F.transform("_drugs_bound", lambda b: b["drug"])).cast(f"array<{DRUG_TYPE}>")
+    return fence(flags, keep, [
+        F.col("is_blank").alias("is_blank"),
+        (~F.col("is_blank") & F.col("_null_root")).alias("is_null_payload"),
+        F.col("parse_ok").alias("parse_ok"),
         has_header.alias("has_header"),
         header["message_id"].alias("message_id"),
         header["msh_timestamp"].alias("msh_timestamp"),
         header["hmis_code"].alias("msh_hmis_code"),
-        *body,
+        *[F.when(is_object, F.col(f"_b_{c}")).alias(c) for _, c in BODY_FIELDS],
         drugs.alias("drugs"),
-        # Raw drug leaves stay available to the coercion audit only.
-        F.when(is_object, d["dispensedDrugs"]).alias("_raw_drugs"),
-    )
+        F.when(is_object, F.col("_raw_drugs")).alias("_raw_drugs"),
+    ])
 
 
 def parse_dispensations(records: DataFrame) -> DataFrame:
@@ -184,22 +207,22 @@ def coercions(parsed: DataFrame) -> DataFrame:
     rows = parsed.where(F.col("parse_ok")).select(
         "partition", "offset", F.posexplode("_raw_drugs").alias("position", "drug")
     ).where(F.col("drug").isNotNull())
-    q = F.col("drug")["quantityDispensed"]
-    u = F.col("drug")["unitQuantityPerDose"]
-    qk, uk = variant_kind(q), variant_kind(u)
-    entries = F.array(
-        F.struct(F.lit("quantityDispensed").alias("field"),
-                 qk.isin("STRING", "DECIMAL", "DOUBLE").alias("coerced"),
-                 leaf_json(q).alias("written"),
-                 int_leaf(q)[1].cast("double").alias("value")),
-        F.struct(F.lit("unitQuantityPerDose").alias("field"),
-                 (uk == "STRING").alias("coerced"),
-                 leaf_json(u).alias("written"),
-                 double_leaf(u)[1].alias("value")),
-    )
+    leaves = rows.select(
+        "partition", "offset", F.col("position").cast("int").alias("position"),
+        F.explode(F.array(
+            F.struct(F.lit("quantityDispensed").alias("field"),
+                     leaf_json(F.col("drug")["quantityDispensed"]).alias("written"),
+                     leaf_facts(F.col("drug")["quantityDispensed"], numeric=True).alias("f")),
+            F.struct(F.lit("unitQuantityPerDose").alias("field"),
+                     leaf_json(F.col("drug")["unitQuantityPerDose"]).alias("written"),
+                     leaf_facts(F.col("drug")["unitQuantityPerDose"], numeric=True).alias("f")),
+        )).alias("leaf"),
+    ).select("partition", "offset", "position", "leaf.field", "leaf.written", "leaf.f")
+    kind = F.col("f")["kind"]
+    coerced = (kind == "STRING") | ((F.col("field") == "quantityDispensed") & kind.isin("DECIMAL", "DOUBLE"))
+    value = (F.when(F.col("field") == "quantityDispensed", bind_int(F.col("f"))[1].cast("double"))
+             .otherwise(bind_double(F.col("f"))[1]))
     return (
-        rows.select("partition", "offset", F.col("position").cast("int").alias("position"),
-                    F.inline(entries))
-        .where(F.coalesce(F.col("coerced"), F.lit(False)))
-        .select("partition", "offset", "position", "field", "written", "value")
+        leaves.where(F.coalesce(coerced, F.lit(False)))
+        .select("partition", "offset", "position", "field", "written", value.alias("value"))
     )

@@ -12,6 +12,7 @@ from medroute.functions.json import (
     CORRUPT,
     HEADER_FIELDS,
     STRICT_JSON,
+    fence,
     header_ddl,
     is_container,
     leaf_text,
@@ -41,16 +42,21 @@ def with_headers(records: DataFrame, text: str = "value_text") -> DataFrame:
     corrupt = F.col(f"_msg.{CORRUPT}").isNotNull()
     bad_leaf = reduce(lambda a, b: a | b, [is_container(msh[k]) for k, _ in HEADER_FIELDS])
     parse_ok = ~is_blank & (null_root | (~corrupt & ~bad_leaf))
-    has_header = parse_ok & ~null_root & msh.isNotNull()
-    fields = [F.when(has_header, leaf_text(msh[k])).alias(name) for k, name in HEADER_FIELDS]
-    return parsed.select(
-        *[F.col(c) for c in records.columns],
+    flags = parsed.select(
+        "*",
         is_blank.alias("is_blank"),
-        (~is_blank & null_root).alias("is_null_payload"),
+        (~is_blank & null_root).alias("_null_root"),
         parse_ok.alias("parse_ok"),
+    )
+    has_header = F.col("parse_ok") & ~F.col("_null_root") & msh.isNotNull()
+    fields = [F.when(has_header, leaf_text(msh[k])).alias(name) for k, name in HEADER_FIELDS]
+    return fence(flags, [F.col(c) for c in records.columns], [
+        F.col("is_blank").alias("is_blank"),
+        F.col("_null_root").alias("is_null_payload"),
+        F.col("parse_ok").alias("parse_ok"),
         has_header.alias("has_header"),
         *fields,
-    )
+    ])
 
 
 def parse_headers(records: DataFrame) -> DataFrame:
