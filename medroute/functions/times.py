@@ -94,7 +94,7 @@ def utc_wall_clock(ts: Column) -> Column:
 
 def ntz_epoch_micros(t: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less time, read as UTC."""
-    return F.timestampdiff("MICROSECOND", _epoch_ntz(), t)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), t)
 
 
 def lag_seconds(ts: Column, header_time: Column) -> Column:
