@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 
 def decode(raw: Column) -> Column:
@@ -19,7 +20,7 @@ def is_valid(raw: Column) -> Column:
     return F.is_valid_utf8(raw.cast("string"))
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def first_bad_byte(raw: pd.Series) -> pd.Series:
     """0-based position of the first byte of the first malformed sequence,
     or null for valid or null bytes.
