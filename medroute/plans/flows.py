@@ -23,18 +23,26 @@ from medroute.sources.records import (
     read_subscription,
     select_subscribed,
 )
-from medroute.sources.tables import DISPENSATION_FEED, ROUTING_FEED, SUBSCRIPTIONS, read_table
+from medroute.sources.tables import DISPENSATION_FEED, ROUTING_FEED, SUBSCRIPTIONS, read_feed, read_table, spread
+
+
+_SUBSCRIPTIONS: dict[tuple[str, str, str], Subscription] = {}
 
 
 def subscription(spark: SparkSession, tables_dir: str, flow: str) -> Subscription:
-    return read_subscription(read_table(spark, tables_dir, SUBSCRIPTIONS), flow)
+    """One flow's subscription, read once per application and folder (the
+    table is configuration and does not change while an application runs)."""
+    key = (spark.sparkContext.applicationId, tables_dir, flow)
+    if key not in _SUBSCRIPTIONS:
+        _SUBSCRIPTIONS[key] = read_subscription(read_table(spark, tables_dir, SUBSCRIPTIONS), flow)
+    return _SUBSCRIPTIONS[key]
 
 
 def routing_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Subscription]:
     """Decoded records of the routing subscriptions (copies not removed)."""
     sub = subscription(spark, tables_dir, "routing")
-    raw = read_table(spark, tables_dir, ROUTING_FEED)
-    return decode_records(select_subscribed(raw, sub.topics)), sub
+    raw = select_subscribed(read_table(spark, tables_dir, ROUTING_FEED), sub.topics)
+    return decode_records(spread(raw)), sub
 
 
 def classified_routing(spark: SparkSession, tables_dir: str,
@@ -54,13 +62,13 @@ def prime_topic(sub: Subscription, settings: FlowSettings = FlowSettings()) -> s
 def prime_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Subscription]:
     """Decoded records of the prime subscription (copies not removed)."""
     sub = subscription(spark, tables_dir, "prime")
-    raw = read_table(spark, tables_dir, DISPENSATION_FEED)
-    return decode_records(select_subscribed(raw, sub.topics)), sub
+    raw = select_subscribed(read_table(spark, tables_dir, DISPENSATION_FEED), sub.topics)
+    return decode_records(spread(raw)), sub
 
 
 def all_dispensation_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded record of the dispensation dump, whatever its topic."""
-    return decode_records(read_table(spark, tables_dir, DISPENSATION_FEED))
+    return decode_records(read_feed(spark, tables_dir, DISPENSATION_FEED))
 
 
 def parsed_dispensations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one task per core.
+
+    Message parsing is CPU-heavy per byte, so a dump that arrives as a few
+    large row groups would otherwise be parsed by a few cores.  A scan that
+    already has as many splits as the cluster has cores (any large dump) is
+    returned unchanged, so big inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A broker dump of ``tables_dir``, spread over the cluster's cores."""
+    return spread(read_table(spark, tables_dir, name))
+
+
 def read_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both broker dumps as one frame of raw records (same columns)."""
     routing = read_table(spark, tables_dir, ROUTING_FEED)
