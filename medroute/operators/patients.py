@@ -190,31 +190,46 @@ def identity_links(spark: SparkSession, guids: DataFrame, edges: DataFrame, max_
     """Connected components of the guid / ART-number graph.
 
     ``guids``: one column ``guid`` (every guid seen); ``edges``: ``guid``,
-    ``art``.  Each guid's label starts as itself; every round an ART number
-    takes the smallest label of its guids and a guid the smallest label of
-    its ART numbers, until no label changes.  Rounds are bounded by the
-    graph's diameter; each round's labels are checkpointed to cut lineage.
+    ``art``.  Pairs whose guid and ART number have no other partner form
+    their own component at once; only the remaining edges are iterated.
+    There each guid's label starts as itself; every round an ART number takes
+    the smallest label of its guids and a guid the smallest label of its ART
+    numbers, until no label changes (rounds are bounded by the components'
+    diameter).  Each round's labels are checkpointed to cut lineage.
     Output: guid, person_id (smallest guid of the component), guids,
     art_numbers.
     """
     checkpoint_dir(spark)
     e = edges.select("guid", "art").distinct().checkpoint()
-    labels = guids.select("guid").distinct().withColumn("label", F.col("guid")).checkpoint()
+    g_deg = e.groupBy("guid").agg(F.count(F.lit(1)).alias("g_deg"))
+    a_deg = e.groupBy("art").agg(F.count(F.lit(1)).alias("a_deg"))
+    graded = e.join(g_deg, "guid").join(a_deg, "art")
+    single = (F.col("g_deg") == 1) & (F.col("a_deg") == 1)
+    pair_labels = graded.where(single).select("guid", F.col("guid").alias("label"), "art")
+    linked = graded.where(~single).select("guid", "art").checkpoint()
+
+    labels = linked.select("guid").distinct().withColumn("label", F.col("guid")).checkpoint()
     for _ in range(max_rounds):
-        art_labels = e.join(labels, "guid").groupBy("art").agg(F.min("label").alias("label"))
-        via_art = e.join(art_labels, "art").select("guid", "label")
-        new = (labels.unionByName(via_art).groupBy("guid").agg(F.min("label").alias("label"))
+        art_labels = linked.join(labels, "guid").groupBy("art").agg(F.min("label").alias("label"))
+        via_art = linked.join(art_labels, "art").groupBy("guid").agg(F.min("label").alias("via"))
+        new = (labels.join(via_art, "guid", "left")
+               .select("guid", F.least("label", F.coalesce("via", "label")).alias("label"),
+                       (F.col("via") < F.col("label")).alias("changed"))
                .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "guid").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = new.select("guid", "label")
+        if new.where(F.col("changed")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError("identity links did not converge")
-    art_of = e.join(labels, "guid").select("label", "art").distinct()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("guids"))
-    arts = art_of.groupBy("label").agg(F.count(F.lit(1)).alias("art_numbers"))
-    return (labels.join(sizes, "label").join(arts, "label", "left")
+
+    linked_arts = linked.join(labels, "guid").select("label", "art")
+    all_arts = linked_arts.unionByName(pair_labels.select("label", "art")).distinct()
+    guid_labels = labels.unionByName(pair_labels.select("guid", "label"))
+    alone = (guids.select("guid").distinct().join(guid_labels, "guid", "left_anti")
+             .withColumn("label", F.col("guid")))
+    everyone = guid_labels.unionByName(alone)
+    sizes = everyone.groupBy("label").agg(F.count(F.lit(1)).alias("guids"))
+    arts = all_arts.groupBy("label").agg(F.count(F.lit(1)).alias("art_numbers"))
+    return (everyone.join(sizes, "label").join(arts, "label", "left")
             .select(F.col("guid").alias("patient_guid"), F.col("label").alias("person_id"), "guids",
-                    F.coalesce(F.col("art_numbers"), F.lit(0)).alias("art_numbers")))
+                    F.coalesce(F.col("art_numbers"), F.lit(0)).cast("bigint").alias("art_numbers")))

@@ -12,6 +12,7 @@ from medroute.operators import patients as PT
 from medroute.operators.dispensations import with_message_time
 from medroute.operators.headers import extra_properties, with_headers
 from medroute.plans import flows
+from medroute.session import checkpoint_dir
 from medroute.sources.records import distinct_records
 
 
@@ -86,7 +87,8 @@ def patient_identity_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = recs.where(F.regexp_replace("topic", "^dfz-", "") == "patient-profiles")
     props = extra_properties(with_headers(profiles))
     prof = props.select(F.col("props")["patientGuid"].alias("guid"), F.col("props")["artNumber"].alias("art"))
-    pairs = disp.unionByName(prof).where(~blank(F.col("guid")))
+    checkpoint_dir(spark)
+    pairs = disp.unionByName(prof).where(~blank(F.col("guid"))).distinct().checkpoint()
     guids = pairs.select("guid")
     edges = pairs.where(~blank(F.col("art")))
     return PT.identity_links(spark, guids, edges)
