@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medroute.functions import utf8
@@ -91,5 +91,14 @@ def distinct_records(records: DataFrame, keys=POSITION) -> DataFrame:
     Copies at one position are identical, so which copy survives does not
     matter.  Call this after projecting to the columns a job needs and after
     any per-record parsing: the shuffle then carries only those columns.
+
+    A keyed running count rather than ``dropDuplicates``: with text columns
+    the latter becomes a sort-based aggregate that sorts every map task's
+    rows for a partial step that removes almost nothing.  The window shuffles
+    once and sorts only on the reduce side (a ``row_number`` filter would be
+    rewritten into a map-side group limit, with its own sort).
     """
-    return records.dropDuplicates(list(keys))
+    keys = list(keys)
+    so_far = Window.partitionBy(*keys).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = records.withColumn("_copy", F.count(F.lit(1)).over(so_far))
+    return counted.where(F.col("_copy") == 1).drop("_copy")
