@@ -90,8 +90,16 @@ def root_is_null(text: Column) -> Column:
 
 def variant_kind(v: Column) -> Column:
     """'OBJECT', 'ARRAY', 'STRING', 'BIGINT', 'DECIMAL', 'DOUBLE', 'BOOLEAN',
-    'VOID' (JSON null), or null when the key was absent."""
-    return F.nullif(F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0), F.lit(""))
+    'VOID' (JSON null), or null when the key was absent.
+
+    Prefix tests on the type name; only containers and decimals carry a
+    suffix ('OBJECT<...>', 'DECIMAL(p,s)').
+    """
+    t = F.schema_of_variant(v)
+    return (F.when(t.startswith("OBJECT"), "OBJECT")
+            .when(t.startswith("ARRAY"), "ARRAY")
+            .when(t.startswith("DECIMAL"), "DECIMAL")
+            .otherwise(t))
 
 
 def is_container(v: Column) -> Column:

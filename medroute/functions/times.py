@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medroute.functions.text import strip_control
@@ -23,28 +23,25 @@ _MICROS_PER_HOUR = 3_600 * _MICROS_PER_SECOND
 _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
-def _field(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, _LAYOUT, i).try_cast("int")
+# Start and length of each field in a well-shaped time.
+_FIELDS = (("year", 1, 4), ("month", 6, 2), ("day", 9, 2), ("hour", 12, 2), ("minute", 15, 2),
+           ("second", 18, 2))
 
 
-def time_parts(raw: Column) -> dict[str, Column]:
-    """Fields of a header time after trimming, null where the layout fails."""
-    trimmed = strip_control(raw)
-    shaped = trimmed.rlike(_LAYOUT)
-    parts = {name: F.when(shaped, _field(trimmed, i)) for i, name in
-             enumerate(("year", "month", "day", "hour", "minute", "second"), start=1)}
-    parts["trimmed"] = trimmed
-    return parts
+def time_parts(trimmed: Column) -> dict[str, Column]:
+    """Fields of an already trimmed header time; null where the layout fails.
 
+    One regex checks the layout; the fields are then read by position.
+    """
+    shaped = F.coalesce(trimmed.rlike(_LAYOUT), F.lit(False))
+    return {name: F.when(shaped, F.substring(trimmed, start, length).cast("int"))
+            for name, start, length in _FIELDS}
 
-def lenient_time(raw: Column) -> Column:
-    """Parse a header time as a zone-less timestamp; null when invalid.
 
-    Characters U+0000-U+0020 are trimmed from both ends.  The rest must be
-    exactly 'yyyy-MM-dd HH:mm:ss' with year 0001-9999, month 01-12, day
-    01-31, hour 00-24 (24 only as 24:00:00), minute and second 00-59.
-    """
-    p = time_parts(raw)
+def lenient_time_of_trimmed(trimmed: Column) -> Column:
+    """:func:`lenient_time` for text already stripped of U+0000-U+0020 at
+    both ends (see :func:`with_lenient_time`)."""
+    p = time_parts(trimmed)
     valid = (
         p["year"].between(1, 9999)
         & p["month"].between(1, 12)
@@ -66,11 +63,38 @@ def lenient_time(raw: Column) -> Column:
     return F.when(valid, F.timestamp_add("SECOND", seconds, month_start))
 
 
+def lenient_time(raw: Column) -> Column:
+    """Parse a header time as a zone-less timestamp; null when invalid.
+
+    Characters U+0000-U+0020 are trimmed from both ends.  The rest must be
+    exactly 'yyyy-MM-dd HH:mm:ss' with year 0001-9999, month 01-12, day
+    01-31, hour 00-24 (24 only as 24:00:00), minute and second 00-59.  A day
+    past the month's end means the month's last day; 24:00:00 means
+    midnight of the next day.
+    """
+    return lenient_time_of_trimmed(strip_control(raw))
+
+
+def with_lenient_time(df: DataFrame, raw: str, out: str, when: Column | None = None) -> DataFrame:
+    """Add column ``out``, the lenient parse of column ``raw``.
+
+    The trim is computed once in its own projection, so the fields read the
+    trimmed text instead of trimming again for each field.  ``when`` limits
+    the parse to rows where it holds.
+    """
+    trimmed = strip_control(F.col(raw))
+    if when is not None:
+        trimmed = F.when(when, trimmed)
+    staged = df.withColumn("_trimmed_time", trimmed)
+    return staged.withColumn(out, lenient_time_of_trimmed(F.col("_trimmed_time"))).drop("_trimmed_time")
+
+
 def time_adjustment(raw: Column) -> Column:
     """Why a parseable header time needed leniency: 'midnight' for hour 24,
     else 'month_end' for a day past the month's end, else 'trimmed' when
     characters were removed from the ends; null when none applied."""
-    p = time_parts(raw)
+    trimmed = strip_control(raw)
+    p = time_parts(trimmed)
     month_start = F.try_make_timestamp_ntz(
         p["year"], p["month"], F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
@@ -78,7 +102,7 @@ def time_adjustment(raw: Column) -> Column:
     return (
         F.when(p["hour"] == 24, "midnight")
         .when(p["day"] > last_day, "month_end")
-        .when(p["trimmed"] != raw, "trimmed")
+        .when(trimmed != raw, "trimmed")
     )
 
 

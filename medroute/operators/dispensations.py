@@ -156,18 +156,15 @@ def parse_dispensations(records: DataFrame) -> DataFrame:
 def with_message_time(parsed: DataFrame) -> DataFrame:
     """Add ``message_time``: the lenient parse of ``msh_timestamp`` (null when
     there is no header or the text does not parse)."""
-    mt = F.when(F.col("has_header") & ~blank(F.col("msh_timestamp")),
-                times.lenient_time(F.col("msh_timestamp")))
-    return parsed.withColumn("message_time", mt)
+    timed = F.col("has_header") & ~blank(F.col("msh_timestamp"))
+    return times.with_lenient_time(parsed, "msh_timestamp", "message_time", when=timed)
 
 
 def message_times(parsed: DataFrame) -> DataFrame:
     """Header times of dispensations with a header and a non-blank time."""
     rows = parsed.where(F.col("has_header") & ~blank(F.col("msh_timestamp")))
-    return rows.select(
-        "partition", "offset", F.col("msh_timestamp").alias("raw_time"),
-        times.lenient_time(F.col("msh_timestamp")).alias("message_time"),
-    )
+    timed = times.with_lenient_time(rows, "msh_timestamp", "message_time")
+    return timed.select("partition", "offset", F.col("msh_timestamp").alias("raw_time"), "message_time")
 
 
 def lenient_times(parsed: DataFrame) -> DataFrame:
