@@ -233,3 +233,16 @@ def identity_links(spark: SparkSession, guids: DataFrame, edges: DataFrame, max_
     return (everyone.join(sizes, "label").join(arts, "label", "left")
             .select(F.col("guid").alias("patient_guid"), F.col("label").alias("person_id"), "guids",
                     F.coalesce(F.col("art_numbers"), F.lit(0)).cast("bigint").alias("art_numbers")))
+
+
+def facility_moves(disp: DataFrame) -> DataFrame:
+    """Dispensations whose facility differs from the same patient's previous
+    one (ordered as in :func:`intervals`): transfers to follow up."""
+    w = Window.partitionBy("patient_guid").orderBy("message_time", "timestamp", "partition", "offset")
+    prev = _dated(disp).select(
+        "patient_guid", "message_id", "message_time", "facility",
+        F.lag("facility").over(w).alias("previous_facility"),
+        F.row_number().over(w).alias("_n"),
+    )
+    return (prev.where((F.col("_n") > 1) & ~F.col("facility").eqNullSafe(F.col("previous_facility")))
+            .select("patient_guid", "message_id", "message_time", "previous_facility", "facility"))

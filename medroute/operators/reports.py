@@ -186,3 +186,12 @@ def sample_per_destination(routed_rows: DataFrame, k: int = 5, seed: int = 0) ->
             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k))
     keep = picked.join(short, "destination", "left_anti")
     return keep.select(*cols).unionByName(redo.select(*cols))
+
+
+def reject_trend(classified: DataFrame) -> DataFrame:
+    """Rejected records per UTC day, feed and reason: whether a sender's fix
+    took effect shows as its reason disappearing from one day on."""
+    rejected = classified.where(F.col("reason").isNotNull())
+    return rejected.groupBy(
+        times.utc_date(F.col("timestamp")).alias("day"), F.col("topic").alias("source_topic"), "reason",
+    ).agg(F.count(F.lit(1)).alias("records"))

@@ -42,6 +42,11 @@ def dispensation_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PT.intervals(_dispensations(spark, tables_dir))
 
 
+def patient_facility_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispensations at a different facility than the patient's previous one."""
+    return PT.facility_moves(_dispensations(spark, tables_dir))
+
+
 def overdue_next_visits(spark: SparkSession, tables_dir: str,
                         as_of_date: str | _dt.date | None = None) -> DataFrame:
     """Patients whose latest dispensation set a next visit that has passed."""

@@ -98,3 +98,8 @@ def sample_messages_per_destination(spark: SparkSession, tables_dir: str, k: int
 def facility_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facility-days whose routed volume departs from the facility's history."""
     return RP.volume_anomalies(RP.daily_volume(_routed(spark, tables_dir)))
+
+
+def dead_letter_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected routing records per UTC day, feed and reason."""
+    return RP.reject_trend(_classified(spark, tables_dir))

@@ -222,3 +222,37 @@ def test_sample_is_whole_and_seeded(spark, routed):
     for d, picked in got.items():
         assert len(picked) == min(3, len(ok[d]))
         assert picked <= ok[d]
+
+
+def test_reject_trend(spark, routed):
+    acc = defaultdict(int)
+    for r in routed:
+        if r["reason"] is not None:
+            acc[(r["timestamp"].date(), r["topic"], r["reason"])] += 1
+    assert as_set(rpj.dead_letter_reason_trend(spark, FOLDER)) == {(d, t, why, n) for (d, t, why), n in acc.items()}
+
+
+def test_facility_moves(spark, dispensations):
+    by_patient = defaultdict(list)
+    for d in dispensations:
+        if not blank(d["patient_guid"]) and d["message_time"] is not None:
+            by_patient[d["patient_guid"]].append(d)
+    expected = set()
+    for g, ds in by_patient.items():
+        ds.sort(key=lambda d: (d["message_time"], d["timestamp"], d["partition"], d["offset"]))
+        for prev, cur in zip(ds, ds[1:]):
+            if prev["facility"] != cur["facility"]:
+                expected.add((g, cur["message_id"], cur["message_time"], prev["facility"], cur["facility"]))
+    assert as_set(pj.patient_facility_moves(spark, FOLDER)) == expected
+
+
+def test_forecast_and_anomalies_shape(spark):
+    fc = pj.medication_demand_forecast(spark, FOLDER)
+    rows = fc.collect()
+    assert rows and all(r["forecast_quantity"] >= 0 for r in rows)
+    per_pair = defaultdict(set)
+    for r in rows:
+        per_pair[(r["facility"], r["medication_id"])].add(r["week_start"])
+    assert all(len(w) == 4 for w in per_pair.values())
+    an = rpj.facility_volume_anomalies(spark, FOLDER).collect()
+    assert all(abs(r["z_score"]) > 3.0 for r in an)
