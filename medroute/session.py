@@ -16,10 +16,13 @@ _SUBFOLDER = "medroute"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for this library's state."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared folder for this library's state: ``spark.checkpoint.dir``
+    as configured, else the folder given to ``setCheckpointDir``, else a
+    folder under the SQL warehouse."""
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir():
+        base = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return f"{base.rstrip('/')}/{_SUBFOLDER}"
