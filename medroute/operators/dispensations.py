@@ -25,6 +25,7 @@ from medroute.functions.json import (
     struct_ddl,
 )
 from medroute.functions.text import blank
+from medroute.session import built_once
 
 # Top-level text fields: JSON key and result column.
 BODY_FIELDS = (
@@ -90,11 +91,21 @@ def with_dispensation(records: DataFrame, text: str = "value_text") -> DataFrame
     ``_raw_drugs`` (the unbound drug leaves, for the coercion audit).
 
     The work is staged in projections that each compute a fact once; later
-    stages refer to it by name, which keeps the plan small.
+    stages refer to it by name, which keeps the plan small.  The expressions
+    are built once per application (see :func:`medroute.session.built_once`).
     """
-    t = F.col(text)
     keep = [F.col(c) for c in records.columns]
-    parsed = parse_once(records, t, _schema(), "_disp")
+    parsed = parse_once(records, F.col(text), _schema(), "_disp")
+    e = built_once(records.sparkSession, ("dispensation", text), lambda: _binding(text))
+    facts = parsed.select(*keep, *e["facts"])
+    bound_df = facts.withColumn("_drugs_bound", e["bound"])
+    flags = bound_df.withColumn("parse_ok", e["parse_ok"]).withColumn("_is_object", e["is_object"])
+    return fence(flags, keep, e["final"])
+
+
+def _binding(text: str) -> dict:
+    """The expressions of :func:`with_dispensation`, by stage."""
+    t = F.col(text)
     d = F.col("_disp")
     msh = d["msh"]
 
@@ -102,8 +113,7 @@ def with_dispensation(records: DataFrame, text: str = "value_text") -> DataFrame
         facts = [leaf_facts(x[k], numeric=(kind != "string")).alias(c) for k, c, kind in DRUG_FIELDS]
         return F.when(x.isNotNull(), F.struct(*facts))
 
-    facts = parsed.select(
-        *keep,
+    facts = [
         blank(t).alias("is_blank"),
         root_is_null(t).alias("_null_root"),
         d[CORRUPT].isNotNull().alias("_corrupt"),
@@ -114,7 +124,7 @@ def with_dispensation(records: DataFrame, text: str = "value_text") -> DataFrame
         *[leaf_text(d[k]).alias(f"_b_{c}") for k, c in BODY_FIELDS],
         F.transform(d["dispensedDrugs"], drug_facts).alias("_drug_facts"),
         d["dispensedDrugs"].alias("_raw_drugs"),
-    )
+    ]
 
     def bound(f):
         pairs = [(_BINDERS[kind](f[c]), c) for _, c, kind in DRUG_FIELDS]
@@ -123,18 +133,13 @@ def with_dispensation(records: DataFrame, text: str = "value_text") -> DataFrame
             F.struct(*[value.alias(c) for (_, value), c in pairs]).alias("drug"),
         ))
 
-    bound_df = facts.withColumn("_drugs_bound", F.transform("_drug_facts", bound))
-    drugs_ok = F.coalesce(
-        F.forall("_drugs_bound", lambda b: b.isNull() | b["ok"]), F.lit(True))
-    flags = bound_df.withColumn(
-        "parse_ok",
-        ~F.col("is_blank") & (F.col("_null_root") | (~F.col("_corrupt") & ~F.col("_bad_text") & drugs_ok)),
-    ).withColumn("_is_object", F.col("parse_ok") & ~F.col("_null_root"))
+    drugs_ok = F.coalesce(F.forall("_drugs_bound", lambda b: b.isNull() | b["ok"]), F.lit(True))
+    parse_ok = ~F.col("is_blank") & (F.col("_null_root") | (~F.col("_corrupt") & ~F.col("_bad_text") & drugs_ok))
     is_object = F.col("_is_object")
     has_header = is_object & ~F.col("_no_msh")
     header = {c: F.when(has_header, F.col(f"_h_{c}")) for _, c in HEADER_FIELDS}
     drugs = F.when(is_object, F.transform("_drugs_bound", lambda b: b["drug"])).cast(f"array<{DRUG_TYPE}>")
-    return fence(flags, keep, [
+    final = [
         F.col("is_blank").alias("is_blank"),
         (~F.col("is_blank") & F.col("_null_root")).alias("is_null_payload"),
         F.col("parse_ok").alias("parse_ok"),
@@ -145,7 +150,14 @@ def with_dispensation(records: DataFrame, text: str = "value_text") -> DataFrame
         *[F.when(is_object, F.col(f"_b_{c}")).alias(c) for _, c in BODY_FIELDS],
         drugs.alias("drugs"),
         F.when(is_object, F.col("_raw_drugs")).alias("_raw_drugs"),
-    ])
+    ]
+    return {
+        "facts": facts,
+        "bound": F.transform("_drug_facts", bound),
+        "parse_ok": parse_ok,
+        "is_object": F.col("parse_ok") & ~F.col("_null_root"),
+        "final": final,
+    }
 
 
 def parse_dispensations(records: DataFrame) -> DataFrame:

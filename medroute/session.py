@@ -47,3 +47,20 @@ def job_dir(spark: SparkSession, job: str, name: str) -> str:
     """A stable folder for ``job`` named ``name``: reruns find their earlier
     output (and stream checkpoints) there."""
     return f"{shared_root(spark)}/{job}/{name}"
+
+
+_BUILT: dict = {}
+
+
+def built_once(spark: SparkSession, name, build):
+    """Column expressions that depend only on column names, built once per
+    application and reused by every plan that needs them.
+
+    Building a wide expression costs one round trip to the JVM per node;
+    reusing the finished, still unresolved expressions keeps plan
+    construction cheap when many jobs run in one application.
+    """
+    key = (spark.sparkContext.applicationId, name)
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
