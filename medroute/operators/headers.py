@@ -20,6 +20,7 @@ from medroute.functions.json import (
     root_is_null,
 )
 from medroute.functions.text import blank
+from medroute.session import built_once
 
 HEADER_COLUMNS = [name for _, name in HEADER_FIELDS]
 
@@ -34,29 +35,34 @@ def with_headers(records: DataFrame, text: str = "value_text") -> DataFrame:
     nor null, or an object or array in an ``msh`` field.  Text after the
     first JSON value is ignored, and a repeated key keeps its last value.
     """
+    parsed = parse_once(records, F.col(text), f"msh {header_ddl()}, {CORRUPT} string", "_msg")
+    e = built_once(records.sparkSession, ("headers", text), lambda: _binding(text))
+    flags = parsed.select("*", *e["flags"])
+    return fence(flags, [F.col(c) for c in records.columns], e["final"])
+
+
+def _binding(text: str) -> dict:
+    """The expressions of :func:`with_headers`, by stage."""
     t = F.col(text)
-    parsed = parse_once(records, t, f"msh {header_ddl()}, {CORRUPT} string", "_msg")
     msh = F.col("_msg.msh")
     is_blank = blank(t)
     null_root = root_is_null(t)
     corrupt = F.col(f"_msg.{CORRUPT}").isNotNull()
     bad_leaf = reduce(lambda a, b: a | b, [is_container(msh[k]) for k, _ in HEADER_FIELDS])
     parse_ok = ~is_blank & (null_root | (~corrupt & ~bad_leaf))
-    flags = parsed.select(
-        "*",
-        is_blank.alias("is_blank"),
-        (~is_blank & null_root).alias("_null_root"),
-        parse_ok.alias("parse_ok"),
-    )
     has_header = F.col("parse_ok") & ~F.col("_null_root") & msh.isNotNull()
     fields = [F.when(has_header, leaf_text(msh[k])).alias(name) for k, name in HEADER_FIELDS]
-    return fence(flags, [F.col(c) for c in records.columns], [
-        F.col("is_blank").alias("is_blank"),
-        F.col("_null_root").alias("is_null_payload"),
-        F.col("parse_ok").alias("parse_ok"),
-        has_header.alias("has_header"),
-        *fields,
-    ])
+    return {
+        "flags": [is_blank.alias("is_blank"), (~is_blank & null_root).alias("_null_root"),
+                  parse_ok.alias("parse_ok")],
+        "final": [
+            F.col("is_blank").alias("is_blank"),
+            F.col("_null_root").alias("is_null_payload"),
+            F.col("parse_ok").alias("parse_ok"),
+            has_header.alias("has_header"),
+            *fields,
+        ],
+    }
 
 
 def parse_headers(records: DataFrame) -> DataFrame:
