@@ -66,7 +66,7 @@ def parse_once(df: DataFrame, text: Column, schema_ddl: str, alias: str) -> Data
     """Add ``alias``, the strict parse of ``text`` under ``schema_ddl``.
 
     The parse sits in a generator so that filters on columns derived from it
-    cannot be pushed below it and re-run ``from_json`` once per reference.
+    cannot be pushed below it and re-run ``from_json`` once per use.
     """
     parsed = F.from_json(text, schema_ddl, STRICT_JSON)
     return df.select("*", F.explode(F.array(parsed)).alias(alias))
@@ -78,7 +78,7 @@ def fence(df: DataFrame, keep, computed) -> DataFrame:
 
     Later filters then refer to the computed columns by name; without the
     fence the optimizer pushes filters below the projection by inlining the
-    (large) binding expressions into them, once per reference.
+    (large) binding expressions into them, once per use.
     """
     return df.select(*keep, F.inline(F.array(F.struct(*computed))))
 

@@ -4,7 +4,7 @@ Header times are zone-less text 'yyyy-MM-dd HH:mm:ss' read leniently: a day
 past the month's end means the month's last day, and '24:00:00' means
 midnight of the next day.  Record times are instants; everything that
 compares them with header times does so on UTC wall-clock values, computed
-without reference to the session time zone.
+without looking at the session time zone.
 """
 
 from __future__ import annotations

@@ -161,7 +161,7 @@ def _binding(text: str) -> dict:
 
 
 def parse_dispensations(records: DataFrame) -> DataFrame:
-    """Contract view of :func:`with_dispensation` (no variant columns)."""
+    """Result view of :func:`with_dispensation` (no variant columns)."""
     return with_dispensation(records).select(*PARSED_COLUMNS)
 
 

@@ -66,7 +66,7 @@ def _binding(text: str) -> dict:
 
 
 def parse_headers(records: DataFrame) -> DataFrame:
-    """Contract view of :func:`with_headers`: one row per input row with
+    """Result view of :func:`with_headers`: one row per input row with
     topic, partition, offset, parse_ok, has_header and the header fields."""
     return with_headers(records).select(
         "topic", "partition", "offset", "parse_ok", "has_header", *HEADER_COLUMNS

@@ -71,7 +71,7 @@ def oversized_records(spark: SparkSession, tables_dir: str, max_bytes: int = 1_0
     return V.oversized(read_feeds(spark, tables_dir), max_bytes)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above, over the tables
+# Expected-result SQL (DuckDB dialect) for the jobs above, over the tables
 # registered as views under their own names.  The tests run each one and
 # compare it with the Spark job.
 

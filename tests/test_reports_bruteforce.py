@@ -5,7 +5,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pytest
-import reference_rules as rules
+import plain_rules as rules
 from conftest import tables
 from pyspark.sql import functions as F
 
