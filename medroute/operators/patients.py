@@ -156,25 +156,24 @@ def weekly_forecast(lines: DataFrame, horizon_weeks: int = 4, history_weeks: int
     ``history_weeks`` weeks of the whole period, missing weeks counting as
     zero, are fitted with a least-squares line per pair; the forecast for
     each of the next ``horizon_weeks`` weeks is that line extended, never
-    below zero.  The period's last week is one scalar read by the driver.
+    below zero.  The period's last week comes from a window over the weekly
+    totals (one row per pair and week), so the input is read once.
     """
     weekly = (lines.where(F.col("message_time").isNotNull())
               .groupBy("facility", "medication_id",
                        F.date_trunc("week", F.col("message_time")).cast("date").alias("week"))
-              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity")))
-    last_week = weekly.agg(F.max("week")).first()[0]
-    if last_week is None:
-        return weekly.select("facility", "medication_id", F.col("week").alias("week_start"),
-                             F.col("quantity").cast("double").alias("forecast_quantity")).limit(0)
-    last = F.lit(last_week)
-    first = F.date_sub(last, 7 * (history_weeks - 1))
-    span = weekly.where(F.col("week") >= first).groupBy("facility", "medication_id").agg(
-        F.min("week").alias("w0"))
-    grid = span.select("facility", "medication_id",
-                       F.explode(F.sequence("w0", last, F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    full = grid.join(weekly, ["facility", "medication_id", "week"], "left").fillna(0, ["quantity"])
-    idx = (F.datediff("week", last) / 7).cast("double")
-    fit = full.groupBy("facility", "medication_id").agg(
+              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
+              .withColumn("last_week", F.max("week").over(Window.partitionBy())))
+    first = F.date_sub("last_week", 7 * (history_weeks - 1))
+    recent = weekly.where(F.col("week") >= first)
+    span = recent.groupBy("facility", "medication_id", "last_week").agg(F.min("week").alias("w0"))
+    grid = span.select("facility", "medication_id", "last_week",
+                       F.explode(F.sequence("w0", "last_week", F.expr("INTERVAL 7 DAYS"))).alias("week"))
+    full = (grid.join(recent.select("facility", "medication_id", "week", "quantity"),
+                      ["facility", "medication_id", "week"], "left")
+            .fillna(0, ["quantity"]))
+    idx = (F.datediff("week", "last_week") / 7).cast("double")
+    fit = full.groupBy("facility", "medication_id", "last_week").agg(
         F.regr_slope(F.col("quantity").cast("double"), idx).alias("slope"),
         F.regr_intercept(F.col("quantity").cast("double"), idx).alias("intercept"),
         F.avg("quantity").alias("mean"))
@@ -182,7 +181,7 @@ def weekly_forecast(lines: DataFrame, horizon_weeks: int = 4, history_weeks: int
     pred = F.coalesce(F.col("intercept") + F.col("slope") * F.col("h"), F.col("mean"))
     return ahead.select(
         "facility", "medication_id",
-        F.date_add(last, F.col("h") * 7).alias("week_start"),
+        F.date_add("last_week", F.col("h") * 7).alias("week_start"),
         F.greatest(pred, F.lit(0.0)).alias("forecast_quantity"))
 
 
