@@ -61,18 +61,19 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     the smaller partition, then offset.  Records without a message id are all
     kept (once per position).
 
-    Input columns: topic, partition, offset, timestamp, message_id.  The
-    choice is a partial ``min`` aggregate, so each task reduces its own
-    records before the shuffle and a hot id costs no more than a cold one.
+    Input columns: topic, partition, offset, timestamp, message_id.  One
+    partial ``min`` aggregate does both cases: its key is the message id, or
+    the record position when there is none, so the input is read once, each
+    task reduces its own records before the shuffle, and a hot id costs no
+    more than a cold one.
     """
-    with_id = messages.where(F.col("message_id").isNotNull())
-    first = with_id.groupBy("topic", "message_id").agg(
-        F.min(F.struct("timestamp", "partition", "offset")).alias("first"))
-    kept = first.select("topic", F.col("first.partition").alias("partition"),
-                        F.col("first.offset").alias("offset"), "message_id")
-    no_id = distinct_records(
-        messages.where(F.col("message_id").isNull()).select("topic", "partition", "offset", "message_id"))
-    return kept.unionByName(no_id)
+    by_id = F.col("message_id").isNotNull()
+    key = F.when(by_id, F.col("message_id")).otherwise(
+        F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string")))
+    first = messages.groupBy("topic", by_id.alias("_by_id"), key.alias("_key")).agg(
+        F.min(F.struct("timestamp", "partition", "offset", "message_id")).alias("first"))
+    return first.select("topic", F.col("first.partition").alias("partition"),
+                        F.col("first.offset").alias("offset"), F.col("first.message_id").alias("message_id"))
 
 
 def offset_gaps(raw: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ def first_dispensations(parsed: DataFrame) -> DataFrame:
     Input: parsed dispensations with ``message_time`` (see
     :func:`medroute.operators.dispensations.with_message_time`) and the
     record columns.  Adds ``facility``, the cleaned header facility code.
+    One aggregate keyed by the message id, or by the record position when
+    there is none, so the input is read once.
     """
     rows = parsed.where(F.col("parse_ok") & F.col("has_header")).select(
         "topic", "partition", "offset", "timestamp", "message_id", "message_time",
@@ -36,12 +38,12 @@ def first_dispensations(parsed: DataFrame) -> DataFrame:
         "clinician_id", "next_visit_date", "drugs")
     order = F.struct("timestamp", "partition", "offset")
     payload = F.struct("timestamp", "partition", "offset", *DISPENSATION_FIELDS)
-    with_id = (rows.where(F.col("message_id").isNotNull())
-               .groupBy("topic", "message_id")
-               .agg(F.min_by(payload, order).alias("d"))
-               .select("topic", "d.*"))
-    no_id = rows.where(F.col("message_id").isNull()).dropDuplicates(["topic", "partition", "offset"])
-    return with_id.unionByName(no_id)
+    by_id = F.col("message_id").isNotNull()
+    key = F.when(by_id, F.col("message_id")).otherwise(
+        F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string")))
+    return (rows.groupBy("topic", by_id.alias("_by_id"), key.alias("_key"))
+            .agg(F.min_by(payload, order).alias("d"))
+            .select("topic", "d.*"))
 
 
 def _non_blank(c: str) -> Column:
