@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from medroute.functions import times
 from medroute.settings import TWIN_PREFIX
+from medroute.sources.records import distinct_records
 
 
 def base_feed(topic: F.Column) -> F.Column:
@@ -162,27 +163,32 @@ def volume_anomalies(daily: DataFrame, history_days: int = 14, min_history: int
 def sample_per_destination(routed_rows: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """min(k, n) distinct records per destination, chosen at random.
 
-    Each record gets a seeded hash score in [0, 1).  With n records at a
+    Input: routed rows with topic, partition, offset, destination and value;
+    copies of a record may repeat.  Each record gets a seeded hash score of
+    its position in [0, 1), so copies score alike.  With n records at a
     destination, the k smallest scores fall below (k + margin) / n with
     overwhelming probability, so rows above that per-destination threshold
-    are dropped before any shuffle; the survivors are ranked per
-    destination.  Destinations left with fewer than min(k, n) candidates
-    are sampled again from all their rows, so the result is always whole.
+    are dropped before any shuffle and only the survivors (with their text)
+    are de-duplicated and ranked.  The counts n come from narrow columns.
+    Destinations left with fewer than min(k, n) candidates are sampled again
+    from all their rows, so the result is always whole.
     """
     score = (F.abs(F.xxhash64(F.lit(seed), "topic", "partition", "offset")) % F.lit(1 << 40)) / float(1 << 40)
+    cols = ["destination", "source_topic", "partition", "offset", "value"]
     scored = routed_rows.select("destination", F.col("topic").alias("source_topic"), "partition",
                                 "offset", "value", score.alias("_u"))
-    counts = destination_counts(routed_rows).withColumnRenamed("records", "_n")
+    positions = distinct_records(routed_rows.select("destination", "topic", "partition", "offset"))
+    counts = positions.groupBy("destination").agg(F.count(F.lit(1)).alias("_n"))
     margin = 10 + 6 * math.sqrt(k)
     threshold = (F.lit(k + margin) / F.col("_n"))
-    candidates = scored.join(counts, "destination").where(F.col("_u") < threshold)
+    key = ("source_topic", "partition", "offset")
+    candidates = distinct_records(scored.join(counts, "destination").where(F.col("_u") < threshold), keys=key)
     w = Window.partitionBy("destination").orderBy("_u", "source_topic", "partition", "offset")
-    cols = ["destination", "source_topic", "partition", "offset", "value"]
     picked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     got = picked.groupBy("destination").agg(F.count(F.lit(1)).alias("_got"))
     short = counts.join(got, "destination", "left").where(
         F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.lit(k), F.col("_n"))).select("destination")
-    redo = (scored.join(short, "destination", "left_semi")
+    redo = (distinct_records(scored.join(short, "destination", "left_semi"), keys=key)
             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k))
     keep = picked.join(short, "destination", "left_anti")
     return keep.select(*cols).unionByName(redo.select(*cols))

@@ -90,8 +90,8 @@ def hot_destination_detection(spark: SparkSession, tables_dir: str, min_share: f
 def sample_messages_per_destination(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
     """A seeded random sample of up to ``k`` routed messages per destination."""
     classified, _ = flows.classified_routing(spark, tables_dir)
-    rows = distinct_records(RP.routed(classified).select(
-        "topic", "partition", "offset", "destination", F.col("value_text").alias("value")))
+    rows = RP.routed(classified).select(
+        "topic", "partition", "offset", "destination", F.col("value_text").alias("value"))
     return RP.sample_per_destination(rows, k, seed)
 
 
