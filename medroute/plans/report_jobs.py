@@ -75,10 +75,10 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50/p90/p99 of header-to-arrival lag per routed feed."""
     recs, _ = flows.routing_records(spark, tables_dir)
     h = with_headers(recs).where(F.col("has_header") & ~blank(F.col("msh_timestamp")))
-    mt = times.lenient_time(F.col("msh_timestamp"))
-    lags = distinct_records(h.select(
+    timed = times.with_lenient_time(h, "msh_timestamp", "_mt")
+    lags = distinct_records(timed.select(
         "topic", "partition", "offset",
-        times.lag_seconds(F.col("timestamp"), mt).alias("lag"))).where(F.col("lag").isNotNull())
+        times.lag_seconds(F.col("timestamp"), F.col("_mt")).alias("lag"))).where(F.col("lag").isNotNull())
     return RP.lag_quantiles(lags.withColumnRenamed("topic", "source_topic"))
 
 

@@ -256,3 +256,51 @@ def test_forecast_and_anomalies_shape(spark):
     assert all(len(w) == 4 for w in per_pair.values())
     an = rpj.facility_volume_anomalies(spark, FOLDER).collect()
     assert all(abs(r["z_score"]) > 3.0 for r in an)
+
+
+def test_lag_quantiles_within_rank_bounds(spark):
+    import math
+
+    recs, _ = flows.routing_records(spark, FOLDER)
+    from medroute.operators.headers import with_headers
+
+    rows = rj.decode_feed_records(spark, FOLDER).select("topic", "partition", "offset", "timestamp").join(
+        with_headers(recs).select("topic", "partition", "offset", "has_header", "msh_timestamp"),
+        ["topic", "partition", "offset"]).dropDuplicates(["topic", "partition", "offset"]).collect()
+    lags = defaultdict(list)
+    for r in rows:
+        if not r["has_header"] or blank(r["msh_timestamp"]):
+            continue
+        mt = rules.header_time(r["msh_timestamp"])
+        if mt is None:
+            continue
+        ts = r["timestamp"].replace(tzinfo=None)
+        lags[r["topic"]].append((ts - mt).total_seconds())
+    got = {r["source_topic"]: r for r in rpj.arrival_lag_quantiles(spark, FOLDER).collect()}
+    assert set(got) == set(lags)
+    for topic, values in lags.items():
+        values.sort()
+        n = len(values)
+        for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+            lo = values[max(0, math.floor((q - 0.01) * n) - 1)]
+            hi = values[min(n - 1, math.ceil((q + 0.01) * n))]
+            assert lo <= got[topic][col] <= hi
+
+
+def test_arrival_lag_by_facility(spark):
+    parsed = with_message_time(flows.parsed_dispensations(spark, FOLDER))
+    rows = parsed.select("topic", "partition", "offset", "timestamp", "message_time", "msh_hmis_code").dropDuplicates(
+        ["topic", "partition", "offset"]).collect()
+    acc = defaultdict(list)
+    for r in rows:
+        if r["message_time"] is None:
+            continue
+        fac = rules.clean_code(r["msh_hmis_code"]) if r["msh_hmis_code"] is not None else None
+        acc[fac].append((r["timestamp"].replace(tzinfo=None) - r["message_time"]).total_seconds())
+    got = {r["facility"]: r for r in pj.arrival_lag_by_facility(spark, FOLDER).collect()}
+    assert set(got) == set(acc)
+    for fac, lags in acc.items():
+        g = got[fac]
+        assert g["records"] == len(lags) and g["late"] == sum(1 for x in lags if x > 86_400)
+        assert g["min_lag"] == pytest.approx(min(lags)) and g["max_lag"] == pytest.approx(max(lags))
+        assert g["avg_lag"] == pytest.approx(sum(lags) / len(lags))
