@@ -76,33 +76,30 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
                         F.col("first.offset").alias("offset"), F.col("first.message_id").alias("message_id"))
 
 
-def offset_gaps(raw: DataFrame) -> DataFrame:
+def offset_gaps(raw: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     """Maximal runs of missing offsets strictly inside each partition.
 
-    A gap starts after an offset whose successor is missing and ends before
-    an offset whose predecessor is missing; the k-th start pairs with the
-    k-th end.  Only those boundary offsets are ranked, so no task sorts a
-    whole partition's offsets.
+    Offsets are grouped in fixed buckets of ``bucket_size`` per topic
+    partition.  Gaps between neighbours inside a bucket come from a window
+    over that bucket only, so no task sorts more than one bucket however
+    large a partition grows; gaps that cross buckets come from the small
+    table of each bucket's lowest and highest offset.
     """
-    offs = raw.select("topic", "partition", "offset").distinct()
-    bounds = offs.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    nxt = offs.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    prv = offs.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    starts = (offs.join(nxt, ["topic", "partition", "offset"], "left_anti")
-              .join(bounds, ["topic", "partition"])
-              .where(F.col("offset") < F.col("hi"))
-              .select("topic", "partition", (F.col("offset") + 1).alias("gap_start")))
-    ends = (offs.join(prv, ["topic", "partition", "offset"], "left_anti")
-            .join(bounds, ["topic", "partition"])
-            .where(F.col("offset") > F.col("lo"))
-            .select("topic", "partition", (F.col("offset") - 1).alias("gap_end")))
-    w_s = Window.partitionBy("topic", "partition").orderBy("gap_start")
-    w_e = Window.partitionBy("topic", "partition").orderBy("gap_end")
-    s = starts.withColumn("k", F.row_number().over(w_s))
-    e = ends.withColumn("k", F.row_number().over(w_e))
-    return s.join(e, ["topic", "partition", "k"]).select(
-        "topic", "partition", "gap_start", "gap_end",
-        (F.col("gap_end") - F.col("gap_start") + 1).alias("size"))
+    offs = raw.select("topic", "partition", "offset").distinct().withColumn(
+        "bucket", F.floor(F.col("offset") / bucket_size))
+    inside = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
+    within = (offs.withColumn("next", F.lead("offset").over(inside))
+              .where(F.col("next") > F.col("offset") + 1)
+              .select("topic", "partition", (F.col("offset") + 1).alias("gap_start"),
+                      (F.col("next") - 1).alias("gap_end")))
+    spans = offs.groupBy("topic", "partition", "bucket").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    after = Window.partitionBy("topic", "partition").orderBy("bucket")
+    across = (spans.withColumn("next_lo", F.lead("lo").over(after))
+              .where(F.col("next_lo") > F.col("hi") + 1)
+              .select("topic", "partition", (F.col("hi") + 1).alias("gap_start"),
+                      (F.col("next_lo") - 1).alias("gap_end")))
+    return within.unionByName(across).withColumn("size", F.col("gap_end") - F.col("gap_start") + 1)
 
 
 def commit_regressions(commits: DataFrame) -> DataFrame:
