@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from medroute.functions import times
 from medroute.functions.codes import clean_code
 from medroute.functions.text import blank
+from medroute.operators.ordering import with_previous
 from medroute.session import checkpoint_dir
 
 DISPENSATION_FIELDS = [
@@ -75,16 +76,21 @@ def latest_per_patient(disp: DataFrame) -> DataFrame:
             .select("patient_guid", "d.message_id", "d.message_time", "d.facility", "d.next_visit_date"))
 
 
+_PATIENT_ORDER = ["message_time", "timestamp", "partition", "offset"]
+
+
+def _with_previous_dispensation(disp: DataFrame, carry) -> DataFrame:
+    """Each dated dispensation with its patient's previous one (see
+    :func:`medroute.operators.ordering.with_previous`, bucketed by day)."""
+    rows = _dated(disp).select("patient_guid", *_PATIENT_ORDER, "message_id", "facility")
+    return with_previous(rows, ["patient_guid"], _PATIENT_ORDER, F.to_date("message_time"), carry)
+
+
 def intervals(disp: DataFrame) -> DataFrame:
     """Days between consecutive dispensations of each patient."""
-    w = Window.partitionBy("patient_guid").orderBy("message_time", "timestamp", "partition", "offset")
-    prev = _dated(disp).select(
-        "patient_guid", "message_id", "message_time",
-        F.lag("message_id").over(w).alias("previous_message_id"),
-        F.lag("message_time").over(w).alias("previous_time"),
-        F.row_number().over(w).alias("_n"),
-    ).where(F.col("_n") > 1)
-    micros = F.timestamp_diff("MICROSECOND", F.col("previous_time"), F.col("message_time"))
+    prev = _with_previous_dispensation(disp, ["message_id", "message_time"]).where(
+        F.col("previous_message_time").isNotNull())
+    micros = F.timestamp_diff("MICROSECOND", F.col("previous_message_time"), F.col("message_time"))
     return prev.select("patient_guid", "message_id", "previous_message_id",
                        (micros / 86_400_000_000).alias("gap_days"))
 
@@ -239,11 +245,7 @@ def identity_links(spark: SparkSession, guids: DataFrame, edges: DataFrame, max_
 def facility_moves(disp: DataFrame) -> DataFrame:
     """Dispensations whose facility differs from the same patient's previous
     one (ordered as in :func:`intervals`): transfers to follow up."""
-    w = Window.partitionBy("patient_guid").orderBy("message_time", "timestamp", "partition", "offset")
-    prev = _dated(disp).select(
-        "patient_guid", "message_id", "message_time", "facility",
-        F.lag("facility").over(w).alias("previous_facility"),
-        F.row_number().over(w).alias("_n"),
-    )
-    return (prev.where((F.col("_n") > 1) & ~F.col("facility").eqNullSafe(F.col("previous_facility")))
+    prev = _with_previous_dispensation(disp, ["message_id", "facility"])
+    return (prev.where(F.col("previous_message_id").isNotNull()
+                       & ~F.col("facility").eqNullSafe(F.col("previous_facility")))
             .select("patient_guid", "message_id", "message_time", "previous_facility", "facility"))

@@ -304,3 +304,19 @@ def test_arrival_lag_by_facility(spark):
         assert g["records"] == len(lags) and g["late"] == sum(1 for x in lags if x > 86_400)
         assert g["min_lag"] == pytest.approx(min(lags)) and g["max_lag"] == pytest.approx(max(lags))
         assert g["avg_lag"] == pytest.approx(sum(lags) / len(lags))
+
+
+def test_with_previous_crosses_buckets(spark):
+    from medroute.operators.ordering import with_previous
+
+    # Made-up rows: one hot key spread over several days, gaps of empty days, ties broken by offset.
+    rows = [("hot", dt.datetime(2026, 2, d, h), o, f"m{d}-{h}-{o}") for d, h, o in
+            [(1, 5, 1), (1, 5, 0), (1, 9, 2), (3, 1, 3), (3, 23, 4), (7, 0, 5)]]
+    rows += [("cold", dt.datetime(2026, 2, 2, 8), 9, "c1")]
+    df = spark.createDataFrame(rows, "k string, t timestamp, offset bigint, id string")
+    got = {r["id"]: r["previous_id"] for r in
+           with_previous(df, ["k"], ["t", "offset"], F.to_date("t"), ["id"]).collect()}
+    ordered = sorted((r for r in rows if r[0] == "hot"), key=lambda r: (r[1], r[2]))
+    expected = {"c1": None, ordered[0][3]: None}
+    expected.update({cur[3]: prev[3] for prev, cur in zip(ordered, ordered[1:])})
+    assert got == expected
