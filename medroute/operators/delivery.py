@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medroute.functions import utf8
+from medroute.operators.ordering import with_previous
 from medroute.sources.commits import committed_positions
 from medroute.sources.records import POSITION, distinct_records
 
@@ -106,29 +107,17 @@ def commit_regressions(commits: DataFrame) -> DataFrame:
     """Commits that moved a group's position in a partition backwards.
 
     Commits are ordered by time, ties by offset.  Each commit's predecessor
-    comes from a window over its own UTC day of that partition, so no task
-    holds a partition's whole commit history; the first commit of a day is
-    compared with the last commit of the partition's previous day with
-    commits, taken from a small per-day summary.
+    comes from :func:`medroute.operators.ordering.with_previous`, bucketed by
+    UTC day, so no task holds a partition's whole commit history.
     """
     keys = ["group_id", "topic", "partition", "committed_at", "committed_offset"]
-    part = ["group_id", "topic", "partition"]
-    uniq = commits.select(*keys).dropDuplicates(keys).withColumn(
-        "day", F.floor(F.unix_micros("committed_at") / 86_400_000_000))
-    in_day = Window.partitionBy(*part, "day").orderBy("committed_at", "committed_offset")
-    within = uniq.withColumn("previous_offset", F.lag("committed_offset").over(in_day))
-    days = uniq.groupBy(*part, "day").agg(
-        F.max(F.struct("committed_at", "committed_offset")).alias("last"),
-        F.min(F.struct("committed_at", "committed_offset")).alias("first"))
-    by_day = Window.partitionBy(*part).orderBy("day")
-    firsts = days.select(
-        *part, F.col("first.committed_at").alias("committed_at"),
-        F.col("first.committed_offset").alias("committed_offset"),
-        F.lag("last.committed_offset").over(by_day).alias("previous_offset"))
-    both = within.where(F.col("previous_offset").isNotNull()).select(*keys, "previous_offset").unionByName(
-        firsts.where(F.col("previous_offset").isNotNull()))
-    return both.where(F.col("committed_offset") < F.col("previous_offset")).select(
-        *keys, "previous_offset", (F.col("previous_offset") - F.col("committed_offset")).alias("reread"))
+    uniq = commits.select(*keys).dropDuplicates(keys)
+    day = F.floor(F.unix_micros("committed_at") / 86_400_000_000)
+    prev = with_previous(uniq, ["group_id", "topic", "partition"], ["committed_at", "committed_offset"], day,
+                         ["committed_offset"])
+    return prev.where(F.col("committed_offset") < F.col("previous_committed_offset")).select(
+        *keys, F.col("previous_committed_offset").alias("previous_offset"),
+        (F.col("previous_committed_offset") - F.col("committed_offset")).alias("reread"))
 
 
 def consumer_lag(raw: DataFrame, subscriptions: DataFrame, commits: DataFrame) -> DataFrame:
