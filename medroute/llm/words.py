@@ -91,14 +91,19 @@ def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         a = min(b, n)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
-    """Hashes of the byte strings from each start to its end; equal strings have equal ones wherever they stand."""
-    n = len(data)
+def spans_of(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the 64-bit symbols from each start to its end; equal spans have equal ones wherever they stand."""
+    n = len(symbols)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_letters(fold)[data] * _powers_for(_BASE, n)[:n], out=total[1:])
+    np.cumsum(symbols * _powers_for(_BASE, n)[:n], out=total[1:])
     return mix((total[ends] - total[starts]) * _powers_for(_BASE_INVERSE, n)[starts])
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
+    """Hashes of the byte strings from each start to its end."""
+    return spans_of(_letters(fold)[data], starts, ends)
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> Words:
     n = len(data)
     if not n:
