@@ -24,6 +24,9 @@ from medroute.sources.tables import read_table
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_digits",
           "n_marks", "n_distinct"]
 
+#: Labelled rows that rules are learned from, at most.
+SAMPLE = 20_000
+
 _SYMBOLS, _UPPER, _DIGITS, _MARKS = (np.isin(np.arange(256), list(x)) for x in (
     b"#*$%&|<>", range(65, 91), range(48, 58), b".,;:!?"))
 
@@ -181,7 +184,7 @@ def verdict(rules: list[list[Condition]]) -> Column:
     return out
 
 
-def fit_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", sample: int = 20_000,
+def fit_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id", sample: int = SAMPLE,
               **options) -> list[list[Condition]]:
     """Rules from at most ``sample`` labelled rows, chosen by a hash of their ids; quality 0 is bad, 1 is good."""
     labelled = labels.select(id_col, "quality").filter("quality in (0, 1)").orderBy(F.xxhash64(id_col), id_col).limit(sample)
@@ -190,6 +193,12 @@ def fit_rules(statistics: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     return learn_rules({k: rows[k].to_numpy(float) for k in features()}, rows["quality"].to_numpy() == 0, **options)
 
 
+def _judged(counted: DataFrame, rules: list[list[Condition]]) -> DataFrame:
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return counted.withColumns({"base_failed": failed, "rule": verdict(rules)}).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("rule") == 0))
+
+
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Statistics of every row with ``base_failed``, ``rule`` and ``kept``.
 
@@ -198,10 +207,15 @@ def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     text, or 0.  Null and empty texts fail.  Rows that repeat are judged alike.
     """
     counted = saved(text_statistics(docs, id_col, text_col))
-    rules = fit_rules(counted, labels, id_col)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counted.withColumns({"base_failed": failed, "rule": verdict(rules)}).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("rule") == 0))
+    return _judged(counted, fit_rules(counted, labels, id_col))
+
+
+def keep_good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns and without a shuffle of the texts."""
+    labelled = labels.select(id_col).filter("quality in (0, 1)").orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE)
+    rules = fit_rules(text_statistics(docs.join(F.broadcast(labelled), id_col, "left_semi"), id_col, text_col), labels, id_col)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return _judged(text_statistics(rows, "row", "text"), rules).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
