@@ -3,10 +3,6 @@
 import pytest
 
 
-def frame(spark, rows, schema="doc_id long, text string"):
-    return spark.createDataFrame(rows, schema)
-
-
 @pytest.fixture
 def odd_docs(spark):
     """Every column may be null; rows repeat; extra columns carry names that jobs use themselves."""

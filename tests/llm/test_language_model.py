@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from medroute.llm.language_model import Network, _neighbours, score_texts, train
 from tests.conftest import tables
+from tests.llm.odd_rows import odd_docs
 
 
 def test_gradients_lower_the_loss_and_neighbours_stay_in_their_text():

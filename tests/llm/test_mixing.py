@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from medroute.llm.mixing import mix_documents, mix_sources, route_words, share_targets
 from tests.conftest import tables
+from tests.llm.odd_rows import odd_docs
 
 
 def test_targets_share_what_small_sources_cannot_take():

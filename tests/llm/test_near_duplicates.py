@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from medroute.llm.near_duplicates import find_links, near_duplicates
+from tests.llm.odd_rows import odd_docs
 
 
 def shingles(text):

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from medroute.llm.packing import first_fit_decreasing, pack_all_documents, pack_documents, read_ranks
 from tests.conftest import tables
+from tests.llm.odd_rows import odd_docs
 
 
 def test_first_fit_decreasing_equals_a_plain_search():

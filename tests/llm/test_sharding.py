@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from medroute.llm.sharding import assign_shards, shard_documents
 from tests.conftest import tables
+from tests.llm.odd_rows import odd_docs
 
 
 @pytest.mark.parametrize("shards,rows", [(8, 1003), (3, 2), (1, 10), (5, 0)])
