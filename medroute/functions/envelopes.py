@@ -37,14 +37,22 @@ def json_envelope(error: Column, text: Column) -> Column:
     )
 
 
+def _head(error: Column) -> Column:
+    return F.concat(F.lit(_HEAD), F.replace(error, F.lit('"'), F.lit("'")), F.lit(_MIDDLE))
+
+
+def is_envelope(envelope: Column, error: Column) -> Column:
+    """Whether the text is :func:`legacy_envelope` of some message with this error."""
+    return F.coalesce(envelope.startswith(_head(error)) & envelope.endswith(F.lit(_TAIL)), F.lit(False))
+
+
 def recover_original(envelope: Column, error: Column) -> Column:
     """Invert :func:`legacy_envelope` given the stored error.
 
     Returns the original text, or null when the envelope carried the literal
-    null; null as well when the envelope does not have the expected frame.
+    null; null as well when the envelope does not have the expected frame
+    (see :func:`is_envelope`).
     """
-    head = F.concat(F.lit(_HEAD), F.replace(error, F.lit('"'), F.lit("'")), F.lit(_MIDDLE))
-    head_len = F.length(head)
-    framed = envelope.startswith(head) & envelope.endswith(F.lit(_TAIL))
+    head_len = F.length(_head(error))
     body = F.substring(envelope, head_len + 1, F.length(envelope) - head_len - 1)
-    return F.when(framed & (body != "null"), body)
+    return F.when(is_envelope(envelope, error) & (body != "null"), body)

@@ -157,43 +157,40 @@ def arrival_lags(timed: DataFrame) -> DataFrame:
         F.avg("lag").alias("avg_lag"), F.count(F.when(F.col("lag") > 86_400, True)).alias("late"))
 
 
-def weekly_forecast(lines: DataFrame, horizon_weeks: int = 4, history_weeks: int = 8) -> DataFrame:
+def weekly_forecast(lines: DataFrame, horizon_weeks: int = 4) -> DataFrame:
     """Forecast weekly dispensed quantity per facility and medication.
 
-    Weekly totals (weeks start on Monday, by header time) over the last
-    ``history_weeks`` weeks of the whole period, missing weeks counting as
-    zero, are fitted with a least-squares line per pair; the forecast for
-    each of the next ``horizon_weeks`` weeks is that line extended, never
-    below zero.  The period's last week comes from a window over the weekly
-    totals (one row per pair and week), so the input is read once.
+    Weekly totals (weeks start on Monday, by header time) from a pair's first
+    week to the last week of the whole period, missing weeks counting as
+    zero, are fitted with a least-squares line; the forecast for each of the
+    next ``horizon_weeks`` weeks is that line extended, never below zero.  A
+    pair with a single week keeps its quantity.  Dispensations without a
+    facility are a group of their own.
+
+    The line follows from sums per pair, so missing weeks need no rows.
     """
+    checkpoint_dir(lines.sparkSession)
     weekly = (lines.where(F.col("message_time").isNotNull())
               .groupBy("facility", "medication_id",
                        F.date_trunc("week", F.col("message_time")).cast("date").alias("week"))
-              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"))
-              .withColumn("last_week", F.max("week").over(Window.partitionBy())))
-    first = F.date_sub("last_week", 7 * (history_weeks - 1))
-    recent = weekly.where(F.col("week") >= first)
-    span = recent.groupBy("facility", "medication_id", "last_week").agg(F.min("week").alias("w0"))
-    grid = span.select("facility", "medication_id", "last_week",
-                       F.explode(F.sequence("w0", "last_week", F.expr("INTERVAL 7 DAYS"))).alias("week"))
-    full = (grid.join(recent.select("facility", "medication_id", "week", "quantity"),
-                      ["facility", "medication_id", "week"], "left")
-            .fillna(0, ["quantity"]))
-    idx = (F.datediff("week", "last_week") / 7).cast("double")
-    fit = full.groupBy("facility", "medication_id", "last_week").agg(
-        F.regr_slope(F.col("quantity").cast("double"), idx).alias("slope"),
-        F.regr_intercept(F.col("quantity").cast("double"), idx).alias("intercept"),
-        F.avg("quantity").alias("mean"))
+              .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("quantity"))
+              .checkpoint())
+    last = F.lit(weekly.agg(F.max("week")).first()[0]).cast("date")
+    age = F.datediff(last, F.col("week")) / 7  # 0 in the last week
+    sums = weekly.groupBy("facility", "medication_id").agg(
+        (F.max(age) + 1).alias("n"), F.sum("quantity").alias("y"), F.sum(-age * F.col("quantity")).alias("xy"))
+    # Weeks are numbered from 1 - n to 0, so the sums over the numbers have closed forms.
+    n, y = F.col("n"), F.col("y")
+    x, xx = -n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("xy") - x * y) / F.nullif(n * xx - x * x, F.lit(0.0))).otherwise(0.0)
+    fit = sums.select("facility", "medication_id", slope.alias("slope"), ((y - slope * x) / n).alias("level"))
     ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("h"))
-    pred = F.coalesce(F.col("intercept") + F.col("slope") * F.col("h"), F.col("mean"))
     return ahead.select(
-        "facility", "medication_id",
-        F.date_add("last_week", F.col("h") * 7).alias("week_start"),
-        F.greatest(pred, F.lit(0.0)).alias("forecast_quantity"))
+        "facility", "medication_id", F.date_add(last, F.col("h") * 7).alias("week_start"),
+        F.greatest(F.col("level") + F.col("slope") * F.col("h"), F.lit(0.0)).alias("forecast_quantity"))
 
 
-def identity_links(spark: SparkSession, guids: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def identity_links(spark: SparkSession, guids: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components of the guid / ART-number graph.
 
     ``guids``: one column ``guid`` (every guid seen); ``edges``: ``guid``,
@@ -201,8 +198,9 @@ def identity_links(spark: SparkSession, guids: DataFrame, edges: DataFrame, max_
     their own component at once; only the remaining edges are iterated.
     There each guid's label starts as itself; every round an ART number takes
     the smallest label of its guids and a guid the smallest label of its ART
-    numbers, until no label changes (rounds are bounded by the components'
-    diameter).  Each round's labels are checkpointed to cut lineage.
+    numbers, and then the label of the guid that this label names, until no
+    label changes.  Following labels so makes long chains shrink by a factor
+    in every round.  Each round's labels are checkpointed to cut lineage.
     Output: guid, person_id (smallest guid of the component), guids,
     art_numbers.
     """
@@ -216,18 +214,19 @@ def identity_links(spark: SparkSession, guids: DataFrame, edges: DataFrame, max_
     linked = graded.where(~single).select("guid", "art").checkpoint()
 
     labels = linked.select("guid").distinct().withColumn("label", F.col("guid")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         art_labels = linked.join(labels, "guid").groupBy("art").agg(F.min("label").alias("label"))
         via_art = linked.join(art_labels, "art").groupBy("guid").agg(F.min("label").alias("via"))
-        new = (labels.join(via_art, "guid", "left")
-               .select("guid", F.least("label", F.coalesce("via", "label")).alias("label"),
-                       (F.col("via") < F.col("label")).alias("changed"))
+        near = (labels.join(via_art, "guid", "left")
+                .select("guid", F.col("label").alias("old"), F.least("label", F.coalesce("via", "label")).alias("label"))
+                .checkpoint())
+        named = near.select(F.col("guid").alias("label"), F.col("label").alias("next"))
+        new = (near.join(named, "label")
+               .select("guid", F.col("next").alias("label"), (F.col("next") < F.col("old")).alias("changed"))
                .checkpoint())
         labels = new.select("guid", "label")
         if new.where(F.col("changed")).limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("identity links did not converge")
 
     linked_arts = linked.join(labels, "guid").select("label", "art")
     all_arts = linked_arts.unionByName(pair_labels.select("label", "art")).distinct()

@@ -75,13 +75,14 @@ def classified_view(classified: DataFrame) -> DataFrame:
 
 
 def route(classified: DataFrame, dead_letter_topic: str, text: str = "value_text",
-          json_envelopes: bool = False) -> DataFrame:
+          json_envelopes: bool = False, with_error: bool = False) -> DataFrame:
     """The output record of each classified message.
 
     Routed: topic and key are the destination, value is the text unchanged.
     Rejected: topic and key are the dead-letter topic and value is the
     envelope.  The input key is discarded.  ``headers`` is carried along
-    when present so a broker sink can pass it through.
+    when present so a broker sink can pass it through, and ``with_error``
+    adds the error that the envelope holds.
     """
     routed = F.col("reason").isNull()
     out_topic = F.when(routed, F.col("destination")).otherwise(F.lit(dead_letter_topic))
@@ -93,6 +94,8 @@ def route(classified: DataFrame, dead_letter_topic: str, text: str = "value_text
     ]
     if "headers" in classified.columns:
         cols.append("headers")
+    if with_error:
+        cols.append("error")
     return classified.select(*cols)
 
 

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medroute.functions.envelopes import legacy_envelope, recover_original
+from medroute.functions.envelopes import is_envelope, legacy_envelope, recover_original
 from medroute.operators import routing as R
 from medroute.operators import sinks as K
 from medroute.plans import flows
@@ -63,13 +63,18 @@ def replay(dead_letters: DataFrame, dead_letter_topic: str, settings: FlowSettin
     """Route the originals recovered from dead-letter rows again.
 
     The original text is the envelope without its frame; the four letters
-    null in it stand for a null value.
+    null in it stand for a null value.  Each result that is rejected again
+    comes with its new error, which its new envelope holds, so it can be
+    replayed in turn.  A row whose value isn't the envelope of its error
+    stays as it is, so no text is lost.
     """
-    originals = dead_letters.select(
+    framed = is_envelope(F.col("value"), F.col("error"))
+    originals = dead_letters.where(framed).select(
         F.col("source_topic").alias("topic"), "partition", "offset",
         recover_original(F.col("value"), F.col("error")).alias("value_text"))
-    out = R.route(R.classify(originals, settings), dead_letter_topic)
-    return out.select(*R.ROUTED_COLUMNS)
+    out = R.route(R.classify(originals, settings), dead_letter_topic, with_error=True)
+    columns = [*R.ROUTED_COLUMNS, "error"]
+    return out.select(*columns).unionByName(dead_letters.where(~framed).select(*columns))
 
 
 def replay_dead_letters(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -78,13 +83,10 @@ def replay_dead_letters(spark: SparkSession, tables_dir: str, path: str | None =
     path = path or run_dir(spark, "replay")
     dead = write_dead_letter_table(spark, tables_dir, f"{path}/dead_letters")
     sub = flows.subscription(spark, tables_dir, "routing")
-    dlt = flows.dead_letter_topic(sub)
-    outcomes = replay(dead, dlt)
+    outcomes = replay(dead, flows.dead_letter_topic(sub))
     K.write_destinations(outcomes.where(F.col("reason").isNull()), f"{path}/destinations")
-    again = outcomes.where(F.col("reason").isNotNull()).join(
-        dead.select("source_topic", "partition", "offset", "error"), ["source_topic", "partition", "offset"])
-    K.write_dead_letters(again, f"{path}/dead_letters_again")
-    return outcomes
+    K.write_dead_letters(outcomes.where(F.col("reason").isNotNull()), f"{path}/dead_letters_again")
+    return outcomes.select(*R.ROUTED_COLUMNS)
 
 
 def exactly_once_broker_delivery(spark: SparkSession, tables_dir: str, path: str | None = None,

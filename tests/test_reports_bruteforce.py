@@ -246,14 +246,27 @@ def test_facility_moves(spark, dispensations):
     assert as_set(pj.patient_facility_moves(spark, FOLDER)) == expected
 
 
-def test_forecast_and_anomalies_shape(spark):
-    fc = pj.medication_demand_forecast(spark, FOLDER)
-    rows = fc.collect()
-    assert rows and all(r["forecast_quantity"] >= 0 for r in rows)
-    per_pair = defaultdict(set)
-    for r in rows:
-        per_pair[(r["facility"], r["medication_id"])].add(r["week_start"])
-    assert all(len(w) == 4 for w in per_pair.values())
+def test_forecast_equals_a_plain_fit(spark, dispensations):
+    weekly = defaultdict(lambda: defaultdict(int))
+    for d in dispensations:
+        for drug in d["drugs"] or [] if d["message_time"] is not None else []:
+            if drug is not None and not blank(drug["medication_id"]):
+                day = d["message_time"].date()
+                weekly[d["facility"], drug["medication_id"]][day - dt.timedelta(day.weekday())] += drug["quantity_dispensed"] or 0
+    last = max(w for q in weekly.values() for w in q)
+    found = {(r.facility, r.medication_id, r.week_start): r.forecast_quantity for r in pj.medication_demand_forecast(spark, FOLDER).collect()}
+    assert len(found) == 4 * len(weekly) and any(f is None for f, _ in weekly)
+    for (facility, medication), q in weekly.items():
+        n = (last - min(q)).days // 7 + 1
+        xs, ys = list(range(1 - n, 1)), [q.get(last + dt.timedelta(7 * x), 0) for x in range(1 - n, 1)]
+        mx, my = sum(xs) / n, sum(ys) / n
+        slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs) if n > 1 else 0
+        for h in range(1, 5):
+            want = max(0, my + slope * (h - mx))
+            assert found[facility, medication, last + dt.timedelta(7 * h)] == pytest.approx(want, abs=1e-6)
+
+
+def test_anomalies_are_far_from_their_prediction(spark):
     an = rpj.facility_volume_anomalies(spark, FOLDER).collect()
     assert all(abs(r["z_score"]) > 3.0 for r in an)
 

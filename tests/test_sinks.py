@@ -3,9 +3,11 @@
 from conftest import tables
 from pyspark.sql import functions as F
 
+from medroute.operators import routing as R
 from medroute.plans import prime_jobs as prj
 from medroute.plans import routing_jobs as rj
 from medroute.plans import write_jobs as wj
+from medroute.settings import FlowSettings
 
 AS_OF = "2026-02-15 00:00:00"
 KEY = ["source_topic", "partition", "offset"]
@@ -74,3 +76,16 @@ def test_delivery_once(spark, scratch):
     assert first == routed + prime
     ids = table.select(F.expr("filter(headers, h -> h.key = 'delivery-id')").alias("h"))
     assert ids.where(F.size("h") != 1).count() == 0
+
+
+def test_replays_under_changing_rules_keep_the_text(spark):
+    text = '{"msh": {"hmisCode": "AB 12"}, "note": "made up for this test"}'
+    originals = spark.createDataFrame([("prescriptions", 0, 1, text)], "topic string, partition int, offset long, value_text string")
+    strict, wrong, right = FlowSettings(max_topic_length=3), FlowSettings(template="no good {code}"), FlowSettings()
+    rejected = R.route(R.classify(originals, strict), "dead", with_error=True)
+    again = wj.replay(rejected, "dead", wrong)
+    assert again.first()["reason"] is not None and again.first()["error"] != rejected.first()["error"]
+    out = wj.replay(again, "dead", right).first()
+    assert (out["reason"], out["value"]) == (None, text)
+    damaged = again.withColumn("value", F.lit("not an envelope"))
+    assert wj.replay(damaged, "dead", right).first()["value"] == "not an envelope"

@@ -114,3 +114,17 @@ def test_final_only_windows_are_a_subset(spark, scratch):
     got = set(rows(final, cols))
     assert got and got <= set(rows(latest, cols))
     assert final.count() == final.select("destination", "window_start").distinct().count()
+
+
+def test_dedupe_passes_late_records_after_a_restart(spark, scratch):
+    source = tables("sf0.001")
+    feed = spark.read.parquet(f"{source}/routing_feed.parquet")
+    half = feed.approxQuantile("offset", [0.5], 0)[0]
+    spark.read.parquet(f"{source}/subscriptions.parquet").write.parquet(f"{scratch}/in/subscriptions.parquet")
+    for part in (F.col("offset") > half, F.col("offset") <= half):
+        feed.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/in/routing_feed.parquet")
+        out = sj.stream_dedupe_message_ids(spark, f"{scratch}/in", f"{scratch}/out")
+    whole = sj.stream_dedupe_message_ids(spark, source, f"{scratch}/whole")
+    assert rows(out.where("message_id is not null"), ["source_topic", "message_id"]) == rows(
+        whole.where("message_id is not null"), ["source_topic", "message_id"])
+    assert rows(out.where("message_id is null"), ["source_topic", "partition", "offset"]) == rows(whole.where("message_id is null"), ["source_topic", "partition", "offset"])
