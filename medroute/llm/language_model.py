@@ -62,26 +62,28 @@ class Network:
         a, b = self.inputs.size, self.inputs.size + self.outputs.size
         return Network(values[:a].reshape(self.inputs.shape).copy(), values[a:b].reshape(self.outputs.shape).copy(), values[b:].copy())
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, and the logarithm of each word's probability."""
+    def _forward(self, words: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hidden values, weights in proportion to all probabilities, their sums, and the words' log-probabilities."""
         hidden = np.tanh(sum(self.inputs[k][around[:, k]] for k in range(len(AROUND))))
-        scores = hidden @ self.outputs + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
+        weights = hidden @ self.outputs
+        weights += self.bias
+        weights -= weights.max(1, keepdims=True)
+        own = weights[np.arange(len(words)), words]
+        total = np.exp(weights, out=weights).sum(1)
+        return hidden, weights, total, own - np.log(total)
 
     def log_probability(self, words: np.ndarray, around: np.ndarray, block: int = 1024) -> np.ndarray:
         out = np.empty(len(words), np.float32)
         for a in range(0, len(words), block):
-            _, scores = self._forward(around[a:a + block])
-            out[a:a + block] = scores[np.arange(len(scores)), words[a:a + block]]
+            out[a:a + block] = self._forward(words[a:a + block], around[a:a + block])[3]
         return out
 
     def learn(self, words: np.ndarray, around: np.ndarray, past: list[np.ndarray], rate: float = 0.1, batch: int = 256) -> None:
         """Gradient steps whose size shrinks per weight with the gradients ``past`` has summed up."""
         for a in range(0, len(words), batch):
             near, target = around[a:a + batch], words[a:a + batch]
-            hidden, scores = self._forward(near)
-            error = np.exp(scores)
+            hidden, error, total, _ = self._forward(target, near)
+            error /= total[:, None]
             error[np.arange(len(target)), target] -= 1
             error /= len(target)
             back = (error @ self.outputs.T) * (1 - hidden ** 2)
