@@ -11,6 +11,7 @@ from medroute.functions import times
 from medroute.functions.json import (
     CORRUPT,
     HEADER_FIELDS,
+    STRICT_JSON,
     bind_double,
     fence,
     bind_int,
@@ -20,9 +21,11 @@ from medroute.functions.json import (
     leaf_facts,
     leaf_json,
     leaf_text,
+    numbers_as_text,
     parse_once,
     root_is_null,
     struct_ddl,
+    variant_kind,
 )
 from medroute.functions.text import blank
 from medroute.session import built_once
@@ -209,19 +212,28 @@ def drug_lines(parsed: DataFrame, extra=()) -> DataFrame:
     )
 
 
-def coercions(parsed: DataFrame) -> DataFrame:
+def coercions(parsed: DataFrame, text: str = "value_text") -> DataFrame:
     """Drug number fields accepted only after coercion: text, or for the
     quantity a number with a fraction or exponent.  ``written`` is the JSON
-    value's text (quotes included); ``value`` the coerced number."""
+    value's text as the message spells it (quotes included); ``value`` the
+    coerced number."""
+    fractions = F.exists("_raw_drugs", lambda d: variant_kind(d["quantityDispensed"]).isin("DECIMAL", "DOUBLE"))
+    spelled = F.from_json(numbers_as_text(F.col(text), ["quantityDispensed"]),
+                          "dispensedDrugs array<struct<quantityDispensed: variant>>", STRICT_JSON)["dispensedDrugs"]
     rows = parsed.where(F.col("parse_ok")).select(
-        "partition", "offset", F.posexplode("_raw_drugs").alias("position", "drug")
+        "partition", "offset", "_raw_drugs", F.when(fractions, spelled).alias("_spelled")
+    ).select(
+        "partition", "offset", "_spelled", F.posexplode("_raw_drugs").alias("position", "drug")
     ).where(F.col("drug").isNotNull())
+    quantity = F.col("drug")["quantityDispensed"]
+    as_spelled = leaf_text(F.get("_spelled", F.col("position"))["quantityDispensed"])
     leaves = rows.select(
         "partition", "offset", F.col("position").cast("int").alias("position"),
         F.explode(F.array(
             F.struct(F.lit("quantityDispensed").alias("field"),
-                     leaf_json(F.col("drug")["quantityDispensed"]).alias("written"),
-                     leaf_facts(F.col("drug")["quantityDispensed"], numeric=True).alias("f")),
+                     F.when(variant_kind(quantity).isin("DECIMAL", "DOUBLE"), as_spelled)
+                     .otherwise(leaf_json(quantity)).alias("written"),
+                     leaf_facts(quantity, numeric=True).alias("f")),
             F.struct(F.lit("unitQuantityPerDose").alias("field"),
                      leaf_json(F.col("drug")["unitQuantityPerDose"]).alias("written"),
                      leaf_facts(F.col("drug")["unitQuantityPerDose"], numeric=True).alias("f")),
