@@ -60,10 +60,11 @@ def classify(parsed: DataFrame, as_of: Column, max_age_hours: int = 24) -> DataF
 
 def eligible(classified: DataFrame, prime_topic: str, text: str = "value_text") -> DataFrame:
     """Eligible dispensations as prime records: key and value unchanged.
-    ``headers`` is carried along when present."""
+    ``source_topic`` names the input topic; ``headers`` and ``timestamp`` are
+    carried along when present."""
     rows = classified.where(F.col("reason").isNull())
     cols = ["partition", "offset", F.lit(prime_topic).alias("topic"),
             F.col("key_text").alias("key"), F.col(text).alias("value")]
-    if "headers" in classified.columns:
-        cols.append("headers")
+    cols.append(F.col("topic").alias("source_topic"))
+    cols += [c for c in ("headers", "timestamp") if c in classified.columns]
     return rows.select(*cols)

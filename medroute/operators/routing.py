@@ -75,13 +75,14 @@ def classified_view(classified: DataFrame) -> DataFrame:
 
 
 def route(classified: DataFrame, dead_letter_topic: str, text: str = "value_text",
-          json_envelopes: bool = False, with_error: bool = False) -> DataFrame:
+          json_envelopes: bool = False, with_error: bool = False,
+          carry: tuple[str, ...] = ("headers", "timestamp")) -> DataFrame:
     """The output record of each classified message.
 
     Routed: topic and key are the destination, value is the text unchanged.
     Rejected: topic and key are the dead-letter topic and value is the
-    envelope.  The input key is discarded.  ``headers`` is carried along
-    when present so a broker sink can pass it through, and ``with_error``
+    envelope.  The input key is discarded.  The columns of ``carry``
+    are kept when present so sinks can use them, and ``with_error``
     adds the error that the envelope holds.
     """
     routed = F.col("reason").isNull()
@@ -92,8 +93,7 @@ def route(classified: DataFrame, dead_letter_topic: str, text: str = "value_text
         F.col("topic").alias("source_topic"), "partition", "offset",
         out_topic.alias("topic"), out_topic.alias("key"), value.alias("value"), "reason",
     ]
-    if "headers" in classified.columns:
-        cols.append("headers")
+    cols += [c for c in carry if c in classified.columns]
     if with_error:
         cols.append("error")
     return classified.select(*cols)

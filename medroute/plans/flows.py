@@ -26,16 +26,9 @@ from medroute.sources.records import (
 from medroute.sources.tables import DISPENSATION_FEED, ROUTING_FEED, SUBSCRIPTIONS, read_feed, read_table, spread
 
 
-_SUBSCRIPTIONS: dict[tuple[str, str, str], Subscription] = {}
-
-
 def subscription(spark: SparkSession, tables_dir: str, flow: str) -> Subscription:
-    """One flow's subscription, read once per application and folder (the
-    table is configuration and does not change while an application runs)."""
-    key = (spark.sparkContext.applicationId, tables_dir, flow)
-    if key not in _SUBSCRIPTIONS:
-        _SUBSCRIPTIONS[key] = read_subscription(read_table(spark, tables_dir, SUBSCRIPTIONS), flow)
-    return _SUBSCRIPTIONS[key]
+    """One flow's subscription as the table has it now."""
+    return read_subscription(read_table(spark, tables_dir, SUBSCRIPTIONS), flow)
 
 
 def routing_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Subscription]:

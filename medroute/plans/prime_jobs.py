@@ -16,9 +16,7 @@ from medroute.operators import dispensations as D
 from medroute.operators import prime as P
 from medroute.plans import flows
 from medroute.settings import FlowSettings
-from medroute.sources import commits as C
 from medroute.sources.records import distinct_records
-from medroute.sources.tables import OFFSET_COMMITS, read_table
 
 AsOf = str | _dt.datetime | None
 PRIME_KEY = ("partition", "offset")
@@ -67,14 +65,15 @@ def classify_prime(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
 
 
 def prime_output(spark: SparkSession, tables_dir: str, as_of: AsOf = None,
-                 settings: FlowSettings = FlowSettings(), with_headers: bool = False) -> DataFrame:
+                 settings: FlowSettings = FlowSettings(), carry: tuple[str, ...] = ()) -> DataFrame:
     """Eligible dispensations of the prime subscription, key and value
-    unchanged, addressed to the prime topic."""
+    unchanged, addressed to the prime topic.  ``carry`` names columns to keep
+    besides: ``source_topic``, ``headers``, ``timestamp``."""
     recs, sub = flows.prime_records(spark, tables_dir)
     parsed = D.with_dispensation(recs)
     cls = flows.classified_prime(parsed, as_of, settings)
     out = P.eligible(cls, flows.prime_topic(sub, settings))
-    cols = P.PRIME_COLUMNS + (["headers"] if with_headers else [])
+    cols = [*P.PRIME_COLUMNS, *carry]
     return distinct_records(out.select(*cols), keys=PRIME_KEY)
 
 
@@ -113,25 +112,3 @@ def prime_skips_by_facility(spark: SparkSession, tables_dir: str, as_of: AsOf =
         skipped.select("partition", "offset", clean_code(F.col("msh_hmis_code")).alias("facility"),
                        "reason"), keys=PRIME_KEY)
     return per_record.groupBy("facility", "reason").agg(F.count(F.lit(1)).alias("records"))
-
-
-def resume_prime(spark: SparkSession, tables_dir: str, as_of: AsOf = None,
-                 settings: FlowSettings = FlowSettings()) -> DataFrame:
-    """Prime records among the dispensations the prime group had not read."""
-    recs, sub = flows.prime_records(spark, tables_dir)
-    group = sub.group_id or settings.prime_group
-    positions = C.committed_positions(read_table(spark, tables_dir, OFFSET_COMMITS), group)
-    todo = C.unread(recs, positions)
-    cls = flows.classified_prime(D.with_dispensation(todo), as_of, settings)
-    out = P.eligible(cls, flows.prime_topic(sub, settings))
-    return distinct_records(out.select(*P.PRIME_COLUMNS), keys=PRIME_KEY)
-
-
-def next_prime_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per partition, the offset the prime group commits after judging all
-    unread dispensations: one past the last record it processed, whether or
-    not that record was eligible."""
-    recs, sub = flows.prime_records(spark, tables_dir)
-    positions = C.committed_positions(read_table(spark, tables_dir, OFFSET_COMMITS),
-                                      sub.group_id or FlowSettings().prime_group)
-    return C.next_commits(C.unread(recs, positions))

@@ -17,9 +17,8 @@ from medroute.operators import headers as H
 from medroute.operators import routing as R
 from medroute.plans import flows
 from medroute.settings import FlowSettings
-from medroute.sources import commits as C
 from medroute.sources.records import decode_records, distinct_records, select_subscribed
-from medroute.sources.tables import OFFSET_COMMITS, SUBSCRIPTIONS, read_feeds, read_table
+from medroute.sources.tables import SUBSCRIPTIONS, read_feeds, read_table
 
 
 def decode_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,12 +106,13 @@ def classify_routing_records(spark: SparkSession, tables_dir: str,
 
 
 def routed_feeds(spark: SparkSession, tables_dir: str, settings: FlowSettings = FlowSettings(),
-                 with_headers: bool = False) -> DataFrame:
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Every routing record's single output: its facility destination with
-    the text unchanged, or the dead-letter topic with an envelope."""
+    the text unchanged, or the dead-letter topic with an envelope.  ``carry``
+    names columns to keep besides: ``headers``, ``timestamp``."""
     classified, sub = flows.classified_routing(spark, tables_dir, settings)
     out = R.route(classified, flows.dead_letter_topic(sub, settings))
-    cols = R.ROUTED_COLUMNS + (["headers"] if with_headers else [])
+    cols = [*R.ROUTED_COLUMNS, *carry]
     return distinct_records(out.select(*cols), keys=("source_topic", "partition", "offset"))
 
 
@@ -177,21 +177,3 @@ def routing_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_record.groupBy(F.col("topic").alias("source_topic"), "outcome").agg(
         F.count(F.lit(1)).alias("records")
     )
-
-
-def resume_routing(spark: SparkSession, tables_dir: str, settings: FlowSettings = FlowSettings()) -> DataFrame:
-    """Routing outputs for the records the routing group had not yet read."""
-    recs, sub = flows.routing_records(spark, tables_dir)
-    group = sub.group_id or settings.routing_group
-    positions = C.committed_positions(read_table(spark, tables_dir, OFFSET_COMMITS), group)
-    todo = C.unread(recs, positions)
-    out = R.route(R.classify(todo, settings), flows.dead_letter_topic(sub, settings))
-    return distinct_records(out.select(*R.ROUTED_COLUMNS), keys=("source_topic", "partition", "offset"))
-
-
-def next_routing_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The positions the routing group commits after :func:`resume_routing`:
-    per partition, one past the last record it processed."""
-    done = resume_routing(spark, tables_dir).select(
-        F.col("source_topic").alias("topic"), "partition", "offset")
-    return C.next_commits(done)

@@ -43,12 +43,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def job_dir(spark: SparkSession, job: str, name: str) -> str:
-    """A stable folder for ``job`` named ``name``: reruns find their earlier
-    output (and stream checkpoints) there."""
-    return f"{shared_root(spark)}/{job}/{name}"
-
-
 _BUILT: dict = {}
 
 

@@ -21,6 +21,27 @@ def committed_positions(commits: DataFrame, group_id: str | None = None) -> Data
     )
 
 
+def with_stored(positions: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """``positions``, replaced by what later runs have stored (``run`` and
+    ``position_after`` per partition), whatever the commit log says."""
+    if stored is None:
+        return positions
+    keys = ["group_id", "topic", "partition"]
+    last = stored.groupBy(*keys).agg(F.max_by("position_after", "run").alias("_stored"))
+    return positions.join(last, keys, "full").select(*keys, F.coalesce("_stored", "position").alias("position"))
+
+
+def progress(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per (topic, partition) of ``records`` the position before a run that
+    processes all unread records, how many those are, and the position after."""
+    pos = positions.select("topic", "partition", F.col("position").alias("position_before"))
+    todo = F.col("position_before").isNull() | (F.col("offset") >= F.col("position_before"))
+    rows = records.select("topic", "partition", "offset").distinct().join(F.broadcast(pos), ["topic", "partition"], "left")
+    return rows.groupBy("topic", "partition", "position_before").agg(
+        F.count(F.when(todo, 1)).alias("processed"), (F.max(F.when(todo, F.col("offset"))) + 1).alias("_next")).select(
+        "topic", "partition", "position_before", "processed", F.coalesce("_next", "position_before").alias("position_after"))
+
+
 def unread(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after their partition's position; all records of a
     partition without a position.  ``positions`` holds one group only."""

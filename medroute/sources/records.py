@@ -18,10 +18,6 @@ from medroute.functions import utf8
 
 POSITION = ("topic", "partition", "offset")
 
-# Subscriptions are configuration, not data; more topics than this means the
-# table is not what it should be, and collecting it would be unsafe.
-MAX_SUBSCRIBED_TOPICS = 10_000
-
 
 @dataclass(frozen=True)
 class Subscription:
@@ -35,18 +31,20 @@ class Subscription:
 
 
 def read_subscription(subscriptions: DataFrame, flow: str) -> Subscription:
-    """Collect one flow's rows of the (small, bounded) subscriptions table."""
+    """One flow's rows of the subscriptions table, which is configuration: a row per topic.
+
+    A flow has one group, one output and one dead-letter topic at most.
+    """
     rows = (
         subscriptions.where(F.col("flow") == flow)
         .select("topic", "group_id", "output_topic", "dead_letter_topic")
-        .limit(MAX_SUBSCRIBED_TOPICS + 1)
         .collect()
     )
-    if len(rows) > MAX_SUBSCRIBED_TOPICS:
-        raise ValueError(f"more than {MAX_SUBSCRIBED_TOPICS} topics subscribed by flow {flow!r}")
 
     def single(field: str) -> str | None:
         values = sorted({r[field] for r in rows if r[field] is not None})
+        if len(values) > 1:
+            raise ValueError(f"flow {flow!r} has several values of {field}: {', '.join(values)}")
         return values[0] if values else None
 
     return Subscription(

@@ -12,6 +12,7 @@ from conftest import DATA_ROOT, tables
 from medroute.plans import delivery_jobs as dj
 from medroute.plans import patient_jobs as pj
 from medroute.plans import prime_jobs as prj
+from medroute.plans import resume_jobs as rsj
 from medroute.plans import routing_jobs as rj
 from medroute.sources.tables import read_feeds, read_table
 
@@ -116,8 +117,8 @@ def test_resume_routing_from_commits(spark):
     expected = {tuple(r) for r in routed
                 if (r["source_topic"], r["partition"]) not in pos
                 or r["offset"] >= pos[(r["source_topic"], r["partition"])][1]}
-    assert {tuple(r) for r in rj.resume_routing(spark, folder).collect()} == expected
-    nxt = {(r["topic"], r["partition"]): r["commit_offset"] for r in rj.next_routing_commits(spark, folder).collect()}
+    assert {tuple(r) for r in rsj.resume_routing(spark, folder).collect()} == expected
+    nxt = {(r["topic"], r["partition"]): r["commit_offset"] for r in rsj.next_routing_commits(spark, folder).collect()}
     last = defaultdict(int)
     for r in expected:
         last[(r[0], r[1])] = max(last[(r[0], r[1])], r[2] + 1)
