@@ -10,9 +10,7 @@ over the small aggregated tables (one row per destination or per day).
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medroute.functions import times
@@ -44,15 +42,28 @@ def destination_counts(routed_rows: DataFrame) -> DataFrame:
 
 
 def destination_skew(routed_rows: DataFrame) -> DataFrame:
-    """Destinations ranked by routed volume, with their share of it."""
-    counts = destination_counts(routed_rows)
-    everything = Window.partitionBy()
-    ranked = Window.orderBy(F.desc("records"), F.asc("destination"))
-    return counts.select(
-        "destination", "records",
-        (F.col("records") / F.sum("records").over(everything)).alias("share"),
-        F.row_number().over(ranked).alias("rank"),
-    )
+    """Destinations ranked by routed volume, with their share of it.
+
+    A rank is the number of destinations in earlier groups plus the place in
+    the own one.  Groups share a volume and the first letters of the name, so
+    no task sorts all destinations; only the table of volumes, which has far
+    fewer rows, is summed up in one.
+    """
+    counts = destination_counts(routed_rows).withColumn("_start", F.substring("destination", 1, 6))
+    groups = counts.groupBy("records", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    volumes = groups.groupBy("records").agg(F.sum("_n").alias("_n"))
+    larger = Window.orderBy(F.desc("records")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("records").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    above = volumes.select("records", F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("_above"))
+    before = groups.select("records", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("records", "_start").orderBy("destination"))
+    return counts.withColumn("_place", place).join(before, ["records", "_start"]).join(above, "records").select(
+        "destination", "records", (F.col("records") / _total(counts)).alias("share"),
+        (F.col("_above") + F.col("_before") + F.col("_place")).cast("int").alias("rank"))
+
+
+def _total(counts: DataFrame) -> Column:
+    return counts.agg(F.sum("records")).scalar()
 
 
 def twin_comparison(routed_rows: DataFrame) -> DataFrame:
@@ -123,9 +134,7 @@ def hot_destinations(routed_rows: DataFrame, min_share: float = 0.05) -> DataFra
     is within any approximation bound.
     """
     counts = destination_counts(routed_rows)
-    total = F.sum("records").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .where(F.col("records") >= F.lit(min_share) * F.col("_total"))
+    return (counts.where(F.col("records") >= F.lit(min_share) * _total(counts))
             .select("destination", F.col("records").alias("estimated_records")))
 
 
@@ -165,33 +174,15 @@ def sample_per_destination(routed_rows: DataFrame, k: int = 5, seed: int = 0) ->
 
     Input: routed rows with topic, partition, offset, destination and value;
     copies of a record may repeat.  Each record gets a seeded hash score of
-    its position in [0, 1), so copies score alike.  With n records at a
-    destination, the k smallest scores fall below (k + margin) / n with
-    overwhelming probability, so rows above that per-destination threshold
-    are dropped before any shuffle and only the survivors (with their text)
-    are de-duplicated and ranked.  The counts n come from narrow columns.
-    Destinations left with fewer than min(k, n) candidates are sampled again
-    from all their rows, so the result is always whole.
+    its position, so copies score and rank alike, and the k smallest scores
+    win.  Spark applies the limit inside each task before it shuffles, so a
+    hot destination sends k records per task at most.
     """
-    score = (F.abs(F.xxhash64(F.lit(seed), "topic", "partition", "offset")) % F.lit(1 << 40)) / float(1 << 40)
-    cols = ["destination", "source_topic", "partition", "offset", "value"]
-    scored = routed_rows.select("destination", F.col("topic").alias("source_topic"), "partition",
-                                "offset", "value", score.alias("_u"))
-    positions = distinct_records(routed_rows.select("destination", "topic", "partition", "offset"))
-    counts = positions.groupBy("destination").agg(F.count(F.lit(1)).alias("_n"))
-    margin = 10 + 6 * math.sqrt(k)
-    threshold = (F.lit(k + margin) / F.col("_n"))
-    key = ("source_topic", "partition", "offset")
-    candidates = distinct_records(scored.join(counts, "destination").where(F.col("_u") < threshold), keys=key)
-    w = Window.partitionBy("destination").orderBy("_u", "source_topic", "partition", "offset")
-    picked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    got = picked.groupBy("destination").agg(F.count(F.lit(1)).alias("_got"))
-    short = counts.join(got, "destination", "left").where(
-        F.coalesce(F.col("_got"), F.lit(0)) < F.least(F.lit(k), F.col("_n"))).select("destination")
-    redo = (distinct_records(scored.join(short, "destination", "left_semi"), keys=key)
-            .withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k))
-    keep = picked.join(short, "destination", "left_anti")
-    return keep.select(*cols).unionByName(redo.select(*cols))
+    scored = routed_rows.select("destination", F.col("topic").alias("source_topic"), "partition", "offset", "value",
+                                F.xxhash64(F.lit(seed), "topic", "partition", "offset").alias("_score"))
+    smallest = Window.partitionBy("destination").orderBy("_score", "source_topic", "partition", "offset")
+    picked = scored.withColumn("_rank", F.dense_rank().over(smallest)).where(F.col("_rank") <= k)
+    return distinct_records(picked.drop("_score", "_rank"), keys=("source_topic", "partition", "offset"))
 
 
 def reject_trend(classified: DataFrame) -> DataFrame:

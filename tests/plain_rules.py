@@ -83,8 +83,12 @@ def bind_header(doc):
 
 
 def clean_code(raw):
-    cleaned = re.sub(r"[^a-zA-Z0-9.-]+", "_", raw).strip("._")
-    return cleaned or None
+    """Illegal characters become '_', runs of '_' one, and '.' and '_' go from both ends."""
+    legal = set("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._-")
+    out = "".join(c if c in legal else "_" for c in raw)
+    while "__" in out:
+        out = out.replace("__", "_")
+    return out.strip("._") or None
 
 
 def valid_topic(name):

@@ -1,5 +1,9 @@
 """Streams equal their batch counterparts, also across a stop and restart."""
 
+import datetime as dt
+from collections import Counter, defaultdict
+
+import plain_rules as rules
 from conftest import tables
 from pyspark.sql import functions as F
 
@@ -106,14 +110,44 @@ def test_daily_volume_sums_to_routed(spark):
     assert daily.agg(F.sum("records")).first()[0] == routed
 
 
-def test_final_only_windows_are_a_subset(spark, scratch):
+def test_windows_are_written_once_across_a_restart(spark, scratch):
+    source, target = tables("sf0.001"), f"{scratch}/tables"
+    feed = read_table(spark, source, "routing_feed").withColumn("at", F.unix_micros("timestamp"))
+    feed.write.parquet(f"{scratch}/feed/routing_feed.parquet")
+    read_table(spark, source, "subscriptions").write.parquet(f"{scratch}/feed/subscriptions.parquet")
+    add_rest = split_tables(spark, f"{scratch}/feed", target, "routing_feed", "at")
+    for job, key in ((sj.stream_hourly_destination_counts, "destination"), (sj.stream_reject_rate_windows, "source_topic")):
+        job(spark, target, f"{scratch}/{key}")
+    add_rest()
+    for job, key in ((sj.stream_hourly_destination_counts, "destination"), (sj.stream_reject_rate_windows, "source_topic")):
+        out = job(spark, target, f"{scratch}/{key}")
+        written = spark.read.parquet(f"{scratch}/{key}/output")
+        assert written.count() == written.select(key, "window_start").distinct().count() > 0
+        cols = [key, "window_start", "records"]
+        assert rows(out, cols) == rows(job(spark, source, f"{scratch}/{key}-whole"), cols)
+        assert out.count() > written.count()
+
+
+def test_dispensation_windows_equal_plain_python(spark, scratch):
     source = tables("sf0.001")
-    final = sj.stream_hourly_destination_counts(spark, source, f"{scratch}/f", final_only=True)
-    latest = sj.stream_hourly_destination_counts(spark, source, f"{scratch}/l")
-    cols = ["destination", "window_start", "records"]
-    got = set(rows(final, cols))
-    assert got and got <= set(rows(latest, cols))
-    assert final.count() == final.select("destination", "window_start").distinct().count()
+    lags, outcomes = defaultdict(list), Counter()
+    for r in prj.parse_dispensation_records(spark, source).join(
+            read_table(spark, source, "dispensation_feed").select("partition", "offset", "timestamp", "value").dropDuplicates(
+                ["partition", "offset"]), ["partition", "offset"]).withColumn("at", F.unix_micros("timestamp")).collect():
+        hour, now = r["at"] // 3_600_000_000, dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=r["at"])
+        text = None if r["value"] is None else bytes(r["value"]).decode("utf-8", errors="replace")
+        outcomes[hour, rules.prime_reason(text, now) or "eligible"] += 1
+        sent = None if rules.blank(r["msh_timestamp"]) else rules.header_time(r["msh_timestamp"])
+        if sent is not None:
+            lags[hour].append((now - sent).total_seconds())
+    hour = (F.unix_micros("window_start") / 3_600_000_000).cast("long").alias("hour")
+    got = sj.stream_prime_hourly_counts(spark, source, f"{scratch}/prime").select(hour, "outcome", "records").collect()
+    assert {(r["hour"], r["outcome"]): r["records"] for r in got} == outcomes and len(got) == len(outcomes)
+    got = {r["hour"]: r for r in sj.stream_arrival_lag_windows(spark, source, f"{scratch}/lag").select(hour, "*").collect()}
+    assert set(got) == set(lags)
+    for h, values in lags.items():
+        assert got[h]["records"] == len(values) and got[h]["late"] == sum(v > 86_400 for v in values)
+        assert abs(got[h]["avg_lag"] - sum(values) / len(values)) < 1e-3 and abs(got[h]["max_lag"] - max(values)) < 1e-3
 
 
 def test_dedupe_passes_late_records_after_a_restart(spark, scratch):
