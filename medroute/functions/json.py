@@ -112,7 +112,7 @@ def is_container(v: Column) -> Column:
 def numbers_as_text(text: Column, keys) -> Column:
     """``text`` with quotes around the numbers that stand under ``keys``.
 
-    Parsed again, such a number keeps its spelling (``12.50``, ``1e2``, ``-0``
+    Parsed as text, such a number keeps its spelling (``12.50``, ``1e2``, ``-0``
     or more digits than a decimal holds), which a variant normalises.  Only
     well-formed numbers get quotes, so broken text stays broken.
     """
@@ -121,12 +121,6 @@ def numbers_as_text(text: Column, keys) -> Column:
         text, rf'("(?:{names})"[ \t\n\r]*:[ \t\n\r]*)({_NUMBER})(?=[ \t\n\r,}}])', '$1"$2"')
 
 
-def respelled(v: Column) -> Column:
-    """True when a variant may hold a number in another spelling than the text's."""
-    kind = variant_kind(v)
-    return F.coalesce(kind.isin("DECIMAL", "DOUBLE") | ((kind == "BIGINT") & (leaf_text(v) == "0")), F.lit(False))
-
-
 def leaf_text(v: Column) -> Column:
     """A scalar leaf as text: strings unescaped, numbers and booleans as JSON
     text, JSON null as null."""

@@ -39,8 +39,14 @@ def time_parts(trimmed: Column) -> dict[str, Column]:
 
 
 def lenient_time_of_trimmed(trimmed: Column) -> Column:
-    """:func:`lenient_time` for text already stripped of U+0000-U+0020 at
-    both ends (see :func:`with_lenient_time`)."""
+    """A header time as a zone-less timestamp; null when invalid.
+
+    The text, stripped of U+0000-U+0020 at both ends, must be exactly
+    'yyyy-MM-dd HH:mm:ss' with year 0001-9999, month 01-12, day 01-31, hour
+    00-24 (24 only as 24:00:00), minute and second 00-59.  A day past the
+    month's end means the month's last day; 24:00:00 means midnight of the
+    next day.
+    """
     p = time_parts(trimmed)
     valid = (
         p["year"].between(1, 9999)
@@ -63,18 +69,6 @@ def lenient_time_of_trimmed(trimmed: Column) -> Column:
     return F.when(valid, F.timestamp_add("SECOND", seconds, month_start))
 
 
-def lenient_time(raw: Column) -> Column:
-    """Parse a header time as a zone-less timestamp; null when invalid.
-
-    Characters U+0000-U+0020 are trimmed from both ends.  The rest must be
-    exactly 'yyyy-MM-dd HH:mm:ss' with year 0001-9999, month 01-12, day
-    01-31, hour 00-24 (24 only as 24:00:00), minute and second 00-59.  A day
-    past the month's end means the month's last day; 24:00:00 means
-    midnight of the next day.
-    """
-    return lenient_time_of_trimmed(strip_control(raw))
-
-
 def with_lenient_time(df: DataFrame, raw: str, out: str, when: Column | None = None) -> DataFrame:
     """Add column ``out``, the lenient parse of column ``raw``.
 

@@ -18,7 +18,6 @@ from medroute.functions.json import (
     leaf_text,
     numbers_as_text,
     parse_once,
-    respelled,
     root_is_null,
 )
 from medroute.functions.text import blank
@@ -36,10 +35,10 @@ def with_headers(records: DataFrame, text: str = "value_text") -> DataFrame:
     root that is neither object nor null, an ``msh`` that is neither object
     nor null, or an object or array in an ``msh`` field.  Text after the
     first JSON value is ignored, and a repeated key keeps its last value.
-    Numbers keep their spelling: the few messages where parsing changes it
-    are parsed a second time.
+    Numbers keep their spelling.
     """
-    parsed = parse_once(records, F.col(text), f"msh {header_ddl()}, {CORRUPT} string", "_msg")
+    spelled = numbers_as_text(F.col(text), [k for k, _ in HEADER_FIELDS])
+    parsed = parse_once(records, spelled, f"msh {header_ddl()}, {CORRUPT} string", "_msg")
     e = built_once(records.sparkSession, ("headers", text), lambda: _binding(text))
     flags = parsed.select("*", *e["flags"])
     return fence(flags, [F.col(c) for c in records.columns], e["final"])
@@ -55,14 +54,10 @@ def _binding(text: str) -> dict:
     bad_leaf = reduce(lambda a, b: a | b, [is_container(msh[k]) for k, _ in HEADER_FIELDS])
     parse_ok = ~is_blank & (null_root | (~corrupt & ~bad_leaf))
     has_header = F.col("parse_ok") & ~F.col("_null_root") & msh.isNotNull()
-    changed = reduce(lambda a, b: a | b, [respelled(msh[k]) for k, _ in HEADER_FIELDS])
-    again = F.from_json(numbers_as_text(t, [k for k, _ in HEADER_FIELDS]), f"msh {header_ddl()}", STRICT_JSON)["msh"]
-    exact = F.col("_exact")
-    fields = [F.when(has_header, F.when(exact.isNotNull(), leaf_text(exact[k])).otherwise(leaf_text(msh[k]))).alias(name)
-              for k, name in HEADER_FIELDS]
+    fields = [F.when(has_header, leaf_text(msh[k])).alias(name) for k, name in HEADER_FIELDS]
     return {
         "flags": [is_blank.alias("is_blank"), (~is_blank & null_root).alias("_null_root"),
-                  parse_ok.alias("parse_ok"), F.when(changed, again).alias("_exact")],
+                  parse_ok.alias("parse_ok")],
         "final": [
             F.col("is_blank").alias("is_blank"),
             F.col("_null_root").alias("is_null_payload"),
