@@ -35,6 +35,8 @@ from medroute.llm.storage import saved
 from medroute.llm.words import mix, seeds, windows, word_chunks
 from medroute.sources.tables import read_table
 
+PARTS = 64  # into so many parts the copies of one text are dealt when they learn their component
+
 
 def signatures(sets: np.ndarray, first: np.ndarray, coordinates: int) -> np.ndarray:
     """MinHash signatures of non-empty sets stored one after another."""
@@ -162,9 +164,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = saved(docs.mapInArrow(_sketch(words, coordinates),
-                                     "id long, n_shingles long, set_key binary, postings array<long>"))
+                                     "id long, n_shingles long, set_key binary, postings array<long>")
+                     .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")))
     classes = saved(sketches.filter("id is not null and set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("postings").alias("postings")))
+        F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("postings").alias("postings"),
+        F.collect_set("part").alias("parts")))
     groups = saved(_candidate_groups(classes, matches).withColumnRenamed("node", "set_key"))
 
     # A group too large for one task is dealt to blocks, and each pair of blocks is a task.
@@ -182,9 +186,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A component is named by the smallest id in it.
     linked = saved(connected_components(links).withColumnRenamed("node", "set_key"))
     ids = linked.join(classes.select("set_key", "id"), "set_key").groupBy("component").agg(F.min("id").alias("component_id"))
-    named = classes.select("set_key", "id").join(linked.join(ids, "component"), "set_key", "left").select(
-        "set_key", F.coalesce("component_id", "id").alias("component_id"))
-    out = sketches.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
+    named = classes.select("set_key", "id", "parts").join(linked.join(ids, "component"), "set_key", "left").select(
+        "set_key", F.explode("parts").alias("part"), F.coalesce("component_id", "id").alias("component_id"))
+    out = sketches.select("id", "n_shingles", "set_key", "part").join(named, ["set_key", "part"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
