@@ -20,6 +20,7 @@ from medroute.functions.json import (
 from medroute.functions.text import blank
 from medroute.operators.ordering import with_previous
 from medroute.operators.patients import strict_date
+from medroute.session import checkpoint_dir
 
 PROFILE_DETAILS = (
     ("artNumber", "art_number"),
@@ -90,6 +91,9 @@ def profile_versions(headers: DataFrame, text: str = "value_text") -> DataFrame:
                        F.struct(*(detail(k).alias(c) for k, c in PROFILE_DETAILS)).alias("details"))
     states = rows.where(~blank(F.col("patient_guid"))).groupBy("patient_guid", "valid_from").agg(
         F.max_by("details", F.struct("timestamp", "topic", "partition", "offset")).alias("details"))
+    # Several steps below read the states; the checkpoint keeps them from parsing the messages again.
+    checkpoint_dir(headers.sparkSession)
+    states = states.checkpoint()
     day = F.to_date("valid_from")
     before = with_previous(states, ["patient_guid"], ["valid_from"], day, ["valid_from", "details"])
     versions = before.where(F.col("previous_valid_from").isNull() | ~F.col("details").eqNullSafe(F.col("previous_details")))

@@ -144,9 +144,11 @@ def volume_anomalies(daily: DataFrame, history_days: int = 14, min_history: int
 
     ``daily``: destination, day, records.  Days without traffic count as
     zero only between a facility's first and last active day.  The expected
-    volume is the mean of the previous ``history_days`` days; a day is
-    flagged when it lies more than ``threshold`` standard deviations (at
-    least one record) from it, given ``min_history`` days of history.
+    volume is the mean of the previous ``history_days`` days; a day is an
+    ``anomaly`` when it lies more than ``threshold`` standard deviations (at
+    least one record) from it.  Days with fewer than ``min_history`` days
+    before them can't be judged; they are listed too, with the status
+    ``insufficient history`` and no score.
     """
     per_day = daily.groupBy("destination", "day").agg(F.sum("records").alias("records"))
     span = per_day.groupBy("destination").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
@@ -162,11 +164,11 @@ def volume_anomalies(daily: DataFrame, history_days: int = 14, min_history: int
     )
     scale = F.greatest(F.col("spread"), F.lit(1.0))
     z = (F.col("records") - F.col("expected")) / scale
-    return (stats.where(F.col("history") >= min_history)
-            .withColumn("z_score", z)
-            .where(F.abs(F.col("z_score")) > threshold)
-            .select("destination", "day", F.col("records").cast("bigint").alias("records"),
-                    "expected", "z_score"))
+    judged = F.col("history") >= min_history
+    return (stats.withColumn("z_score", F.when(judged, z))
+            .where(~judged | (F.abs(F.col("z_score")) > threshold))
+            .select("destination", "day", F.col("records").cast("bigint").alias("records"), "expected", "z_score",
+                    F.when(judged, "anomaly").otherwise("insufficient history").alias("status")))
 
 
 def sample_per_destination(routed_rows: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:

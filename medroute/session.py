@@ -2,8 +2,8 @@
 
 Checkpoints, stream state and tables written to cut lineage live in the
 shared folder the cluster names in ``spark.checkpoint.dir``, so they
-survive the loss of any executor.  Only when that setting is missing (a
-developer's session) is a folder under the SQL warehouse used instead.
+survive the loss of any executor.  Only a local session may do without that
+setting; it uses a folder under the SQL warehouse instead.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ _SUBFOLDER = "medroute"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this library's state: ``spark.checkpoint.dir``
-    as configured, else the folder given to ``setCheckpointDir``, else a
-    folder under the SQL warehouse."""
+    as configured, else the folder given to ``setCheckpointDir``, else, in a
+    local session, a folder under the SQL warehouse."""
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not base and sc.getCheckpointDir():
         base = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return f"{base.rstrip('/')}/{_SUBFOLDER}"
 

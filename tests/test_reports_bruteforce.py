@@ -266,9 +266,26 @@ def test_forecast_equals_a_plain_fit(spark, dispensations):
             assert found[facility, medication, last + dt.timedelta(7 * h)] == pytest.approx(want, abs=1e-6)
 
 
-def test_anomalies_are_far_from_their_prediction(spark):
-    an = rpj.facility_volume_anomalies(spark, FOLDER).collect()
-    assert all(abs(r["z_score"]) > 3.0 for r in an)
+def test_anomalies_are_far_from_their_history(spark):
+    from statistics import fmean, pstdev
+
+    volume = defaultdict(lambda: defaultdict(int))
+    for r in rpj.facility_daily_volume(spark, FOLDER).collect():
+        volume[r["destination"]][r["day"]] += r["records"]
+    want = {}
+    for destination, days in volume.items():
+        first = min(days)
+        series = [days.get(first + dt.timedelta(i), 0) for i in range((max(days) - first).days + 1)]
+        for i, n in enumerate(series):
+            history = series[max(0, i - 14):i]
+            if i < 5:
+                want[destination, first + dt.timedelta(i)] = (n, None)
+            elif abs(score := (n - fmean(history)) / max(1, pstdev(history))) > 3:
+                want[destination, first + dt.timedelta(i)] = (n, pytest.approx(score))
+    rows = rpj.facility_volume_anomalies(spark, FOLDER).collect()
+    assert {(r["destination"], r["day"]): (r["records"], r["z_score"]) for r in rows} == want
+    assert all((r["status"] == "anomaly") == (r["z_score"] is not None) for r in rows)
+    assert len(rows) == len(want) and any(z is not None for _, z in want.values())
 
 
 def test_lag_quantiles_within_rank_bounds(spark):
