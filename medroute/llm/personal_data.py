@@ -82,7 +82,7 @@ def passes_luhn(number: Column) -> Column:
 
 
 def _octets(text: Column) -> Column:
-    return text.rlike(r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.(?!$)|$)){4}$")
+    return text.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.(?!$)|$)){4}$")
 
 
 def _valid(kind: str, text: Column) -> Column:
