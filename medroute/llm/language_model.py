@@ -2,6 +2,10 @@
 
 A small network predicts each word from the two words before and the two words
 after it.  The sum of the logarithms of these probabilities is a text's score.
+The network tells the most frequent words apart and sorts all others into
+classes.  Such a word's probability is that of its class, times its share of
+the class's occurrences in the corpus.  These counts are a table that grows
+with the corpus and is joined to the words of the texts.
 Training is data-parallel: in every round each partition of the corpus goes on
 from the same weights over all of its texts, with a random part of the words
 masked, and the results are averaged by the number of words behind them.
@@ -16,11 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from medroute.llm.storage import saved
 from medroute.llm.words import mix, seeds, word_chunks
 from medroute.sources.tables import read_table
 
 AROUND = (-2, -1, 1, 2)
 
+#: Logarithms of counts are summed as whole numbers of this size, so that their order makes no difference.
+UNIT = 2.0 ** -24
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -28,6 +36,7 @@ class Vocabulary:
 
     hashes: np.ndarray  # sorted
     rest: int
+    totals: np.ndarray  # how often the words of each shared id occur
 
     @property
     def size(self) -> int:
@@ -41,6 +50,14 @@ class Vocabulary:
         return np.where(self.hashes[at] == words, at, shared)
 
 
+@dataclass(frozen=True)
+class CountedWords:
+    """A vocabulary, and how often every word of its corpus occurs, as a table ``(word, n)``."""
+
+    vocabulary: Vocabulary
+    counts: DataFrame
+
+
 @dataclass
 class Network:
     """Embeddings per neighbouring place, a hidden layer and a softmax over the vocabulary."""
@@ -117,11 +134,23 @@ def _count(batches):
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def count_vocabulary(docs: DataFrame, text_col: str = "text", frequent: int = 384, rest: int = 128) -> Vocabulary:
-    """The ``frequent`` most frequent words of all texts; ties go by hash."""
-    counts = docs.select(text_col).mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _count_shared(vocabulary: Vocabulary):
+    def run(batches):
+        for batch in batches:
+            ids = vocabulary.ids(batch.column(0).to_numpy().view(np.uint64)) - len(vocabulary.hashes)
+            shared = ids >= 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[shared]), pa.array(batch.column(1).to_numpy()[shared])], ["id", "n"])
+    return run
+
+
+def count_vocabulary(docs: DataFrame, text_col: str = "text", frequent: int = 384, rest: int = 128) -> CountedWords:
+    """All words with their counts; the ``frequent`` most frequent have their own ids.  Ties go by hash."""
+    counts = saved(docs.select(text_col).mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()
-    return Vocabulary(np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64)), rest)
+    vocabulary = Vocabulary(np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64)), rest, np.zeros(rest, np.int64))
+    for r in counts.mapInArrow(_count_shared(vocabulary), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        vocabulary.totals[r["id"]] = r["n"]
+    return CountedWords(vocabulary, counts)
 
 
 def _train(vocabulary: Vocabulary, network: Network, masked: float, turn: int):
@@ -143,9 +172,13 @@ def _train(vocabulary: Vocabulary, network: Network, masked: float, turn: int):
 
 
 def train(docs: DataFrame, text_col: str = "text", hidden: int = 16, rounds: int = 2, masked: float = 0.15,
-          vocabulary: Vocabulary | None = None) -> tuple[Vocabulary, Network]:
-    """A network trained on all texts.  What reaches the driver is one set of weights a round, whatever the corpus."""
-    vocabulary = vocabulary or count_vocabulary(docs, text_col)
+          counted: CountedWords | None = None) -> tuple[CountedWords, Network]:
+    """Word counts and a network trained on all texts.
+
+    What reaches the driver is one set of weights a round, whatever the corpus.
+    """
+    counted = counted or count_vocabulary(docs, text_col)
+    vocabulary = counted.vocabulary
     network = Network.fresh(vocabulary.size, hidden)
     for turn in range(rounds):
         found = docs.select(text_col).mapInArrow(_train(vocabulary, network, masked, turn), "words long, weights array<float>")
@@ -153,30 +186,49 @@ def train(docs: DataFrame, text_col: str = "text", hidden: int = 16, rounds: int
             (F.sum(F.col("weight") * F.col("words")) / F.sum("words")).alias("weight")).toPandas()
         if len(means):
             network = network.from_flat(means.sort_values("place")["weight"].to_numpy(np.float32))
-    return vocabulary, network
+    return counted, network
 
 
 def _score(vocabulary: Vocabulary, network: Network):
+    """One record for each text, and one for each of its words with a shared id, whose count is still to be looked up."""
+    names = ["row", "id", "n_words", "log_probability", "word"]
+
     def run(batches):
         for batch in batches:
-            for at, words in word_chunks(batch.column(1)):
+            for at, words in word_chunks(batch.column(2)):
                 ids = vocabulary.ids(words.hashes)
-                found = network.log_probability(ids, _neighbours(ids, words.first, vocabulary.size))
-                total = np.concatenate(([0.0], np.cumsum(found, dtype=np.float64)))
+                found = network.log_probability(ids, _neighbours(ids, words.first, vocabulary.size)).astype(np.float64)
+                shared = np.flatnonzero(ids >= len(vocabulary.hashes))
+                # One more than the total: all words that the corpus lacks count as one that occurs once.
+                found[shared] -= np.log(vocabulary.totals + 1.0)[ids[shared] - len(vocabulary.hashes)]
+                total = np.concatenate(([0.0], np.cumsum(found)))
                 n = np.diff(words.first)
+                rows = batch.column(0).slice(at, len(words)).to_numpy()
+                # A text's own record needs no count; a scattered key keeps these records apart in the join.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows), batch.column(1).slice(at, len(words)), pa.array(n),
+                     pa.array(total[words.first[1:]] - total[words.first[:-1]]), pa.array(mix(rows.view(np.uint64)).view(np.int64))], names)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(words)), pa.array(n), pa.array(total[words.first[1:]] - total[words.first[:-1]])],
-                    ["id", "n_words", "log_probability"])
+                    [pa.array(np.repeat(rows, n)[shared]), pa.nulls(len(shared), batch.column(1).type), pa.nulls(len(shared), pa.int64()),
+                     pa.nulls(len(shared), pa.float64()), pa.array(words.hashes[shared].view(np.int64))], names)
     return run
 
 
-def score_texts(docs: DataFrame, model: tuple[Vocabulary, Network], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: tuple[CountedWords, Network], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row ``(id_col, n_words, log_probability, per_word)``.
 
     Null and empty texts have no words, a sum of 0 and no mean.  Rows that repeat have the same score.
     """
+    counted, network = model
     kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(_score(*model), f"id {kind}, n_words long, log_probability double")
+    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text_col).mapInArrow(
+        _score(counted.vocabulary, network), f"row long, id {kind}, n_words long, log_probability double, word long")
+    # The logarithm of 1 is 0, so words that occur once need no entry.
+    seen = counted.counts.filter("n > 1").select("word", F.round(F.log("n") / UNIT).cast("long").alias("seen"))
+    found = parts.join(seen.hint("shuffle_hash"), "word", "left").groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias("id"), F.sum("n_words").alias("n_words"), F.sum("log_probability").alias("rest"),
+        F.sum(F.when(F.col("n_words").isNull(), F.col("seen"))).alias("seen"))
+    found = found.withColumn("log_probability", F.col("rest") + F.coalesce("seen", F.lit(0)) * UNIT)
     return found.select(F.col("id").alias(id_col), "n_words", "log_probability",
                         F.when(F.col("n_words") > 0, F.col("log_probability") / F.col("n_words")).alias("per_word"))
 

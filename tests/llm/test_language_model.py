@@ -1,11 +1,12 @@
 """The network beats chance on texts it has not seen, and prefers texts in their order."""
 
+import math
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from medroute.llm.language_model import Network, _neighbours, score_texts, train
+from medroute.llm.language_model import Network, _neighbours, count_vocabulary, score_texts, train
 from tests.conftest import tables
 from tests.llm.odd_rows import odd_docs
 
@@ -51,6 +52,16 @@ def test_documents_are_scored_far_better_than_by_chance(spark):
     assert good > none + 1
 
 
+def test_words_of_one_class_differ_by_their_counts(spark):
+    docs = spark.createDataFrame([(1, "often often often twice twice once")], "doc_id long, text string")
+    model = train(docs, counted=count_vocabulary(docs, frequent=0, rest=1))
+    texts = ["often", "twice", "once", "never", "often never often"]
+    found = {r.doc_id: r.log_probability for r in score_texts(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()}
+    for i, counts in enumerate([[3], [2], [1], [1], [3, 1, 3]]):
+        assert abs(found[i] - sum(math.log(n / 7) for n in counts)) < 1e-5
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     model = train(odd_docs)
     found = score_texts(odd_docs, model).collect()
