@@ -7,8 +7,9 @@ classes.  Such a word's probability is that of its class, times its share of
 the class's occurrences in the corpus.  These counts are a table that grows
 with the corpus and is joined to the words of the texts.
 Training is data-parallel: in every round each partition of the corpus goes on
-from the same weights over all of its texts, with a random part of the words
-masked, and the results are averaged by the number of words behind them.
+from the same weights over all of its texts.  Each word is masked in its turn:
+the network learns to tell it from its neighbours alone.  The results are
+averaged by the number of words behind them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medroute.llm.storage import saved
-from medroute.llm.words import mix, seeds, word_chunks
+from medroute.llm.words import mix, word_chunks
 from medroute.sources.tables import read_table
 
 AROUND = (-2, -1, 1, 2)
@@ -108,9 +109,10 @@ class Network:
                 sums += change ** 2
                 weights -= rate * change / np.sqrt(sums + 1e-8)
             for k in range(len(AROUND)):
-                own, which = np.unique(near[:, k], return_inverse=True)
-                change = np.zeros((len(own), back.shape[1]), np.float32)
-                np.add.at(change, which, back)
+                order = np.argsort(near[:, k], kind="stable")
+                own = near[order, k]
+                first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+                own, change = own[first], np.add.reduceat(back[order], first)
                 past[0][k][own] += change ** 2
                 self.inputs[k][own] -= rate * change / np.sqrt(past[0][k][own] + 1e-8)
 
@@ -153,25 +155,21 @@ def count_vocabulary(docs: DataFrame, text_col: str = "text", frequent: int = 38
     return CountedWords(vocabulary, counts)
 
 
-def _train(vocabulary: Vocabulary, network: Network, masked: float, turn: int):
+def _train(vocabulary: Vocabulary, network: Network):
     def run(batches):
         own, seen = network.from_flat(network.flat()), 0
         past = [np.zeros_like(x) for x in (own.inputs, own.outputs, own.bias)]
         for batch in batches:
             for _, words in word_chunks(batch.column(0)):
                 ids = vocabulary.ids(words.hashes)
-                around = _neighbours(ids, words.first, vocabulary.size)
-                # Which words are masked depends on the text alone, so a task that runs again does the same.
-                place = mix(words.hashes + np.arange(len(ids), dtype=np.uint64) * seeds(61, 1)[0] + np.uint64(turn))
-                hidden = np.flatnonzero(place < np.uint64(int(masked * (1 << 64))))
-                own.learn(ids[hidden], around[hidden], past)
+                own.learn(ids, _neighbours(ids, words.first, vocabulary.size), past)
                 seen += len(ids)
         if seen:
             yield pa.RecordBatch.from_pydict({"words": pa.array([seen], pa.int64()), "weights": pa.array([own.flat().tolist()], pa.list_(pa.float32()))})
     return run
 
 
-def train(docs: DataFrame, text_col: str = "text", hidden: int = 16, rounds: int = 2, masked: float = 0.15,
+def train(docs: DataFrame, text_col: str = "text", hidden: int = 16, rounds: int = 2,
           counted: CountedWords | None = None) -> tuple[CountedWords, Network]:
     """Word counts and a network trained on all texts.
 
@@ -180,8 +178,8 @@ def train(docs: DataFrame, text_col: str = "text", hidden: int = 16, rounds: int
     counted = counted or count_vocabulary(docs, text_col)
     vocabulary = counted.vocabulary
     network = Network.fresh(vocabulary.size, hidden)
-    for turn in range(rounds):
-        found = docs.select(text_col).mapInArrow(_train(vocabulary, network, masked, turn), "words long, weights array<float>")
+    for _ in range(rounds):
+        found = docs.select(text_col).mapInArrow(_train(vocabulary, network), "words long, weights array<float>")
         means = found.select("words", F.posexplode("weights").alias("place", "weight")).groupBy("place").agg(
             (F.sum(F.col("weight") * F.col("words")) / F.sum("words")).alias("weight")).toPandas()
         if len(means):

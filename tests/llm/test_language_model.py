@@ -4,9 +4,10 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from medroute.llm.language_model import Network, _neighbours, count_vocabulary, score_texts, train
+from medroute.llm.language_model import Network, Vocabulary, _neighbours, _train, count_vocabulary, score_texts, train
 from tests.conftest import tables
 from tests.llm.odd_rows import odd_docs
 
@@ -24,6 +25,15 @@ def test_gradients_lower_the_loss_and_neighbours_stay_in_their_text():
     assert net.log_probability(words, near).mean() > before + 1.5
 
 
+def test_every_word_is_learned_in_each_pass(monkeypatch):
+    learned = []
+    monkeypatch.setattr(Network, "learn", lambda self, words, around, past: learned.extend(words.tolist()))
+    vocabulary = Vocabulary(np.zeros(0, np.uint64), 50, np.zeros(50, np.int64))
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(f"w{i}" for i in range(500)), None, "last words"]})
+    out = list(_train(vocabulary, Network.fresh(50, 4))(iter([batch])))
+    assert len(learned) == 502 and out[0].column(0).to_pylist() == [502]
+
+
 def test_order_counts_on_texts_that_training_did_not_see(spark):
     rng = random.Random(5)
     follow = {w: rng.sample(range(60), 3) for w in range(60)}
