@@ -6,17 +6,26 @@ quotes a template from some place on meets it on one diagonal: the difference
 of the two positions stays the same.  Votes are counted per diagonal, and
 diagonals close to each other, as inserted or missing words leave them, are
 merged.  A span is verified when it holds enough of the template's words.
+
+Templates are short notices and names, and whole license texts cut into
+passages that overlap by half, so that a quotation from any part of a license
+holds some passage in full.  What passages find side by side is one quotation.
+Words that several licenses share stand for each of them.
 """
 
 from __future__ import annotations
 
+import re
+from functools import lru_cache
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from medroute.sources.tables import read_table
 
-#: Notices and opening passages of common licenses, with the label each stands for.
+#: Notices, names and opening passages of common licenses, with the label each stands for.
 TEMPLATES = [
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -30,7 +39,16 @@ TEMPLATES = [
             "that the following conditions are met"),
     ("cc", "Licensed under CC BY-NC 4.0"),
     ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *(("cc", f"CC {rights} {version}") for rights in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+      for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+    ("cc", "Creative Commons Attribution"),
+    ("cc", "CC0 1.0"),
+    ("mpl", "Mozilla Public License"),
+    ("isc", "under the ISC License"),
+    ("unlicense", "released under the Unlicense"),
 ]
+#: Words of a passage of a whole license text; a new one begins after half of them.
+PASSAGE = 24
 #: Phrases that name a license, whatever stands around them.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
@@ -47,6 +65,18 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
+@lru_cache(maxsize=1)
+def passages() -> list[tuple[str, str]]:
+    """``(label, passage)`` of all license texts; a file's name begins with its label."""
+    out = []
+    for file in sorted(files("medroute.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        found = re.findall(WORD, file.read_text("utf-8").lower())
+        last = max(0, len(found) - PASSAGE)
+        out += [(file.name.split("-")[0].removesuffix(".txt"), " ".join(found[i:i + PASSAGE]))
+                for i in sorted({*range(0, last, PASSAGE // 2), last})]
+    return out
+
+
 def _grams(found: Column) -> Column:
     """Hashes of all runs of ``GRAM`` words, in order."""
     last = F.size(found) - GRAM
@@ -72,15 +102,16 @@ def phrase_places(found: Column) -> Column:
 
 
 def license_spans(docs: DataFrame, key: str, text_col: str = "text", near: int = 3, share: float = 0.7) -> DataFrame:
-    """``(key, label, template, first_word, last_word, score)`` of each verified quotation of a template.
+    """``(key, label, first_word, last_word, score)`` of each verified quotation of a license.
 
-    ``score`` is the share of the template's word runs that the span has, at
-    least ``share``.  Diagonals up to ``near`` words apart count as one.  Rows
+    ``score`` is the largest share of a template's word runs that the span has,
+    at least ``share``.  Diagonals up to ``near`` words apart count as one, and
+    so do spans of one label that overlap or are as near to each other.  Rows
     that repeat a key with the same text give the spans once.  Null, empty and
     short texts have none.
     """
     spark = docs.sparkSession
-    templates = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(TEMPLATES)],
+    templates = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(TEMPLATES + passages())],
                                       "template int, label string, body string")
     templates = templates.withColumn("grams", _grams(words(F.col("body")))).select(
         "template", "label", F.size("grams").alias("length"), F.posexplode("grams").alias("template_at", "gram"))
@@ -97,8 +128,13 @@ def license_spans(docs: DataFrame, key: str, text_col: str = "text", near: int =
     merged = merged.withColumn("span", F.sum("new").over(order)).groupBy("key", "template", "label", "length", "span").agg(
         F.min("first_word").alias("first_word"), (F.max("last_word") + GRAM - 1).alias("last_word"),
         F.size(F.array_distinct(F.flatten(F.collect_list("met")))).alias("met"))
-    return merged.withColumn("score", F.col("met") / F.col("length")).filter(F.col("score") >= share).select(
-        F.col("key").alias(key), "label", "template", "first_word", "last_word", "score")
+    verified = merged.withColumn("score", F.col("met") / F.col("length")).filter(F.col("score") >= share)
+    order = Window.partitionBy("key", "label").orderBy("first_word", "last_word", "template")
+    end = F.max("last_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    joined = verified.withColumn("new", F.coalesce(F.col("first_word") - end > near, F.lit(True)).cast("int"))
+    return joined.withColumn("quotation", F.sum("new").over(order)).groupBy("key", "label", "quotation").agg(
+        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("score").alias("score")).select(
+            F.col("key").alias(key), "label", "first_word", "last_word", "score")
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

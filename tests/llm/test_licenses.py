@@ -37,6 +37,24 @@ def test_quotations_with_changed_words_are_found_where_they_stand(spark):
     assert len([r for r in found if r.doc_id == 3]) == 2
 
 
+def test_other_wordings_and_passages_from_within_a_license_are_found(spark):
+    texts = {
+        "Photo: Licensed under CC BY 4.0": "cc", "text is CC BY-SA 3.0, enjoy": "cc", "(CC BY-NC-ND 2.5)": "cc",
+        "a Creative Commons Attribution-ShareAlike 4.0 International License": "cc",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software": "unlicense",
+        # Both licenses have these words.
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS": "mit,unlicense",
+        "please cc by mail, version 4.0 follows": "",
+    }
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     found = scan_licenses(odd_docs.withColumnRenamed("component", "label")).collect()
     assert len(found) == odd_docs.count() and {r.labels for r in found} == {""}
