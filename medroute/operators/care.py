@@ -18,7 +18,7 @@ from medroute.functions.json import (
     variant_kind,
 )
 from medroute.functions.text import blank
-from medroute.operators.ordering import with_previous
+from medroute.operators.ordering import with_latest, with_previous
 from medroute.operators.patients import strict_date
 from medroute.session import checkpoint_dir
 
@@ -46,6 +46,43 @@ def prescription_messages(headers: DataFrame, text: str = "value_text") -> DataF
     return _header_time(rows.drop("_body"), "message_time")
 
 
+def prescribed_patients(headers: DataFrame, text: str = "value_text") -> DataFrame:
+    """Prescription messages with a uuid: whom and which facility each names, and when it arrived."""
+    rows = parse_once(headers.where(F.col("has_header")), numbers_as_text(F.col(text), ["patientGuid"]),
+                      "prescriptionUuid variant, patientGuid variant", "_body")
+    uuid, patient = F.col("_body.prescriptionUuid"), F.col("_body.patientGuid")
+    return rows.select(
+        F.when(variant_kind(uuid) == "STRING", leaf_text(uuid)).alias("prescription_uuid"), F.col("timestamp").alias("prescribed_at"),
+        F.when(~is_container(patient), leaf_text(patient)).alias("patient_guid"),
+        clean_code(F.col("hmis_code")).alias("facility"), "topic", "partition", "offset").where(~blank(F.col("prescription_uuid")))
+
+
+def dispensed_prescriptions(parsed: DataFrame) -> DataFrame:
+    """The prescription each bound dispensation names, and when the dispensation arrived."""
+    return parsed.where(F.col("parse_ok") & F.col("has_header") & ~blank(F.col("prescription_uuid"))).select(
+        F.col("prescription_uuid").alias("dispensed_uuid"), F.col("timestamp").alias("dispensed_at"))
+
+
+def unfilled_messages(prescribed: DataFrame, dispensed: DataFrame, wait_days: int) -> DataFrame:
+    """Prescription messages that no dispensation names within ``wait_days`` of their arrival, or before it.
+
+    Works on tables and on streams with watermarks, where a message comes out
+    once its time has passed.
+    """
+    in_time = (F.col("prescription_uuid") == F.col("dispensed_uuid")) & (
+        F.col("dispensed_at") <= F.col("prescribed_at") + F.expr(f"INTERVAL {wait_days * 24} HOURS"))
+    return prescribed.join(dispensed, in_time, "left_outer").where(F.col("dispensed_uuid").isNull()).select(*prescribed.columns)
+
+
+def first_messages(prescribed: DataFrame, wait_days: int) -> DataFrame:
+    """The earliest message of each prescription, with the ``deadline`` it sets."""
+    order = F.struct("prescribed_at", "topic", "partition", "offset")
+    return prescribed.groupBy("prescription_uuid").agg(
+        F.min_by(F.struct("prescribed_at", "patient_guid", "facility"), order).alias("m")).select(
+        "prescription_uuid", "m.prescribed_at", (F.col("m.prescribed_at") + F.expr(f"INTERVAL {wait_days * 24} HOURS")).alias("deadline"),
+        "m.patient_guid", "m.facility")
+
+
 def reconcile(prescriptions: DataFrame, dispensations: DataFrame) -> DataFrame:
     """Per prescription uuid how many prescriptions and dispensations name it,
     and the earliest header time of each.
@@ -103,6 +140,27 @@ def profile_versions(headers: DataFrame, text: str = "value_text") -> DataFrame:
     return ended.select("patient_guid", "valid_from", F.col("previous_valid_from").alias("valid_to"), "details.*")
 
 
+def with_profiles(disp: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every dispensation with the profile version that was valid at its header time.
+
+    ``disp``: one row per dispensation; ``versions``: as :func:`profile_versions`
+    gives them.  Both are put in one order of time, in which each dispensation
+    takes the last version before it.  Dispensations without a patient or a
+    time are dealt out by their position, as no version can fit them.
+    """
+    details = [c for _, c in PROFILE_DETAILS]
+    known = ~blank(F.col("patient_guid")) & F.col("message_time").isNotNull()
+    own = ["partition", "offset", "message_id", "patient_guid", "facility", "message_time"]
+    served = disp.select(
+        F.when(known, F.col("patient_guid")).alias("patient"), F.when(~known, F.xxhash64("partition", "offset")).alias("alone"),
+        F.col("message_time").alias("at"), F.struct(*own).alias("dispensation"))
+    profile = F.struct(F.col("valid_from").alias("profile_from"), *details)
+    timeline = versions.select(F.col("patient_guid").alias("patient"), F.col("valid_from").alias("at"), profile.alias("profile"))
+    rows = timeline.unionByName(served, allowMissingColumns=True).withColumn("is_dispensation", F.col("dispensation").isNotNull())
+    found = with_latest(rows, ["patient", "alone"], ["at", "is_dispensation"], F.to_date("at"), "profile")
+    return found.where("is_dispensation").select("dispensation.*", "profile.*")
+
+
 def _best_before(rows: DataFrame, keys: list[str], order: str, ties: list[str]) -> DataFrame:
     """Add ``best`` and ``second``: of the rows with a smaller ``order``, the
     largest ``supply`` and the largest from another facility than that.

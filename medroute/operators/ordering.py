@@ -34,3 +34,25 @@ def with_previous(df: DataFrame, keys, order, bucket: F.Column, carry) -> DataFr
         *[F.col(c) for c in lagged.columns if not c.startswith("previous_")],
         *[F.col(f"_link_{c}").alias(f"previous_{c}") for c in carry])
     return rest.unionByName(firsts).drop("_bucket", "_pos")
+
+
+def with_latest(df: DataFrame, keys, order, bucket: F.Column, value: str) -> DataFrame:
+    """Replace ``value`` by the last one that is not null, up to each row in ``order`` among equal ``keys``.
+
+    ``bucket`` is as in :func:`with_previous`, and so no task holds more than
+    one bucket of a key; the last value of each is handed on by a summary with
+    one row per key and bucket.
+    """
+    keys, order = list(keys), list(order)
+    staged = df.withColumn("_bucket", bucket)
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summary = staged.groupBy(*keys, "_bucket").agg(
+        F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bucket").alias("_b"),
+                            F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    here = staged.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    same = F.col("_bucket").eqNullSafe(F.col("_b"))
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    return here.join(before, same).withColumn(value, F.coalesce(value, "_before")).select(*df.columns)

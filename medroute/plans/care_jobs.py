@@ -35,6 +35,12 @@ def patient_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return care.profile_versions(_feed_headers(spark, tables_dir, "patient-profiles"))
 
 
+def dispensations_with_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dispensation with the patient details that were valid at its time."""
+    disp = first_dispensations(with_message_time(flows.parsed_dispensations(spark, tables_dir)))
+    return care.with_profiles(disp, patient_profile_history(spark, tables_dir))
+
+
 def overlapping_supplies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People who collected a medication again elsewhere while a supply still lasted."""
     disp = first_dispensations(with_message_time(flows.parsed_dispensations(spark, tables_dir)))

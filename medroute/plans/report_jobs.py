@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from medroute.functions import times
 from medroute.functions.text import blank
 from medroute.operators import reports as RP
+from medroute.operators.change_points import rate_periods
+from medroute.operators.code_neighbours import mistyped_codes
 from medroute.operators.headers import with_headers
 from medroute.plans import flows
+from medroute.session import saved
 from medroute.sources.records import distinct_records
 
 
@@ -103,3 +106,21 @@ def facility_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame
 def dead_letter_reason_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected routing records per UTC day, feed and reason."""
     return RP.reject_trend(_classified(spark, tables_dir))
+
+
+def reject_rate_periods(spark: SparkSession, tables_dir: str, penalty: float = 10.0) -> DataFrame:
+    """The stretches of days in which each feed's reject rate was steady.
+
+    A higher ``penalty`` reports only stronger changes.
+    """
+    daily = _classified(spark, tables_dir).groupBy(
+        F.col("topic").alias("source_topic"), times.utc_date(F.col("timestamp")).alias("day")).agg(
+        F.count("*").alias("records"), F.count("reason").alias("rejected"))
+    return rate_periods(daily, "source_topic", penalty)
+
+
+def mistyped_facility_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility codes one typing error away from a busier one."""
+    routed = _routed(spark, tables_dir, "clean_code")
+    codes = routed.groupBy(F.col("clean_code").alias("code")).agg(F.count("*").alias("records"))
+    return mistyped_codes(saved(codes, "facility_codes"))

@@ -9,8 +9,10 @@ setting; it uses a folder under the SQL warehouse instead.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBFOLDER = "medroute"
 
@@ -45,6 +47,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back, for results that several steps read."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _BUILT: dict = {}
 
 
@@ -60,3 +69,15 @@ def built_once(spark: SparkSession, name, build):
     if key not in _BUILT:
         _BUILT[key] = build()
     return _BUILT[key]
+
+
+@contextmanager
+def stream_state_in_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state in RocksDB, which timers need and which holds more than memory does."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

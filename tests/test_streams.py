@@ -13,6 +13,7 @@ from medroute.plans import prime_jobs as prj
 from medroute.plans import routing_jobs as rj
 from medroute.sources.tables import read_table
 from medroute.streaming import jobs as sj
+from medroute.streaming.message_ids import stream_dedupe_message_ids
 
 AS_OF = "2026-02-15 00:00:00"
 ROUTED = ["source_topic", "partition", "offset", "topic", "key", "value", "reason"]
@@ -92,7 +93,7 @@ def test_reject_rate_windows_equal_batch(spark, scratch):
 
 def test_dedupe_ids_stream_one_per_id(spark, scratch):
     source = tables("sf0.001")
-    out = sj.stream_dedupe_message_ids(spark, source, f"{scratch}/d")
+    out = stream_dedupe_message_ids(spark, source, f"{scratch}/d")
     ids = out.where(F.col("message_id").isNotNull())
     assert ids.count() == ids.select("source_topic", "message_id").distinct().count()
     parsed = rj.parse_routing_headers(spark, source)
@@ -157,8 +158,8 @@ def test_dedupe_passes_late_records_after_a_restart(spark, scratch):
     spark.read.parquet(f"{source}/subscriptions.parquet").write.parquet(f"{scratch}/in/subscriptions.parquet")
     for part in (F.col("offset") > half, F.col("offset") <= half):
         feed.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/in/routing_feed.parquet")
-        out = sj.stream_dedupe_message_ids(spark, f"{scratch}/in", f"{scratch}/out")
-    whole = sj.stream_dedupe_message_ids(spark, source, f"{scratch}/whole")
+        out = stream_dedupe_message_ids(spark, f"{scratch}/in", f"{scratch}/out")
+    whole = stream_dedupe_message_ids(spark, source, f"{scratch}/whole")
     assert rows(out.where("message_id is not null"), ["source_topic", "message_id"]) == rows(
         whole.where("message_id is not null"), ["source_topic", "message_id"])
     assert rows(out.where("message_id is null"), ["source_topic", "partition", "offset"]) == rows(whole.where("message_id is null"), ["source_topic", "partition", "offset"])
