@@ -1,5 +1,8 @@
 """Sinks write whole results and add nothing when run again."""
 
+import glob
+import os
+
 from conftest import tables
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from medroute.plans import prime_jobs as prj
 from medroute.plans import routing_jobs as rj
 from medroute.plans import write_jobs as wj
 from medroute.settings import FlowSettings
+from medroute.sources.tables import read_table
 
 AS_OF = "2026-02-15 00:00:00"
 KEY = ["source_topic", "partition", "offset"]
@@ -30,6 +34,28 @@ def test_destinations_whole_and_idempotent(spark, scratch):
     assert again.where(F.col("destination") != F.col("key")).count() == 0
 
 
+def test_an_append_opens_no_destination_files(spark, scratch):
+    """Files that can't be read stand in the folders, and an append that opened one would fail."""
+    source, target, path = tables("sf0.001"), f"{scratch}/in", f"{scratch}/destinations"
+    feed = read_table(spark, source, "routing_feed")
+    read_table(spark, source, "subscriptions").write.parquet(f"{target}/subscriptions.parquet")
+    parts = [F.col("timestamp") < "2026-02-10", F.col("timestamp") >= "2026-02-09"]  # one day is in both
+    feed.where(parts[0]).write.parquet(f"{target}/routing_feed.parquet")
+    n = wj.write_facility_destinations(spark, target, path).count()
+    broken = [f"{folder}/broken.parquet" for folder in glob.glob(f"{path}/topic=h-*")]
+    broken.append(f"{path}/topic=_written-2026-02-03/broken.parquet")
+    for file in broken:
+        with open(file, "w") as f:
+            f.write("not a Parquet file")  # made up for the test
+    feed.where(parts[1]).write.mode("overwrite").parquet(f"{target}/routing_feed.parquet")
+    wj.write_facility_destinations(spark, target, path)
+    for file in broken:
+        os.remove(file)
+    out = wj.write_facility_destinations(spark, source, path)
+    routed = rj.route_feeds(spark, source).where(F.col("reason").isNull())
+    assert 0 < n < out.count() and rows(out, [*KEY, "destination", "value"]) == rows(routed, [*KEY, "topic", "value"])
+
+
 def test_dead_letters_whole_and_idempotent(spark, scratch):
     folder = tables("sf0.001")
     path = f"{scratch}/dead"

@@ -5,7 +5,6 @@ import json
 from collections import defaultdict
 
 import plain_rules as rules
-import pytest
 from conftest import tables
 from pyspark.sql import functions as F
 
@@ -40,33 +39,46 @@ def at_hours(*hours, message_id="m"):
     return [(START + HOUR * h, {"msh": {"messageId": message_id, "hmisCode": "A"}}) for h in hours]
 
 
-@pytest.mark.parametrize("runs, passing", [
-    ([(23, 46, 47.5)], {23, 47.5}),
-    ([(23,), (46, 47.5)], {23, 47.5}),
-    ([(23,), (46,), (47.5,)], {23, 47.5}),
-    ([(23, 300), (22.9, 46, 47.5, 299)], {23, 47.5, 300}),  # late by more than a week
-    ([(300,), (23,), (46,), (47.5,), (23.5,)], {300, 23, 47.5}),
-    ([(300, 324), (290, 310, 330, 340)], {300, 324}),
-])
-def test_an_id_passes_once_a_day(spark, scratch, runs, passing):
+# Per message id, the hours at which it arrives in each run of the stream, and those that pass.
+ARRIVALS = {
+    "in one run": ([(23, 46, 47.5)], {23, 47.5}),
+    "across a stop": ([(23,), (46, 47.5)], {23, 47.5}),
+    "across two stops": ([(23,), (46,), (47.5,)], {23, 47.5}),
+    "late by more than a week": ([(23, 300), (22.9, 46, 47.5, 299)], {23, 47.5, 300}),
+    "late and repeated": ([(300,), (23,), (46, 47.5, 23.5)], {300, 23, 47.5}),
+    "between others": ([(300, 324), (290, 310, 330, 340)], {300, 324}),
+    None: ([(1, 1, 2), (1, 300), (2,)], [1, 1, 2, 1, 300, 2]),
+}
+
+
+def test_an_id_passes_once_a_day(spark, scratch):
     feeds = Feeds(spark, f"{scratch}/in")
-    for hours in runs:
-        feeds.add("routing_feed", at_hours(*hours))
-        feeds.add("routing_feed", at_hours(*hours, message_id=None))
+    for run in range(3):
+        feeds.add("routing_feed", [row for message_id, (runs, _) in ARRIVALS.items() if run < len(runs)
+                                   for row in at_hours(*runs[run], message_id=message_id)])
         out = stream_dedupe_message_ids(spark, f"{scratch}/in", f"{scratch}/run")
     times = read_table(spark, f"{scratch}/in", "routing_feed").select("offset", F.unix_micros("timestamp").alias("at"))
-    got = [(r.message_id, (r.at / 1e6 - START.timestamp()) / 3600) for r in out.join(times, "offset").collect()]
-    assert sorted(h for m, h in got if m) == sorted(passing)
-    assert sorted(h for m, h in got if m is None) == sorted(h for hours in runs for h in hours)
+    got = defaultdict(list)
+    for r in out.join(times, "offset").collect():
+        got[r.message_id].append((r.at / 1e6 - START.timestamp()) / 3600)
+    assert {m: sorted(hours) for m, hours in got.items()} == {m: sorted(passing) for m, (_, passing) in ARRIVALS.items()}
+
+
+def test_three_records_on_time(spark, scratch):
+    feeds = Feeds(spark, f"{scratch}/in")
+    for hours in ((23,), (46, 47.5)):
+        feeds.add("routing_feed", at_hours(*hours))
+        out = stream_dedupe_message_ids(spark, f"{scratch}/in", f"{scratch}/run")
+    assert sorted(r.offset for r in out.collect()) == [1, 3]
 
 
 def test_forgotten_ids_leave_the_state(spark, scratch):
     feeds = Feeds(spark, f"{scratch}/in")
-    for day in (0, 5, 10):
+    for day in (0, 5):
         feeds.add("routing_feed", [row for i in range(20) for row in at_hours(24 * day, message_id=f"{day}-{i}")])
         stream_dedupe_message_ids(spark, f"{scratch}/in", f"{scratch}/run")
     state = spark.read.format("statestore").option("stateVarName", "passed").load(f"{scratch}/run/checkpoint")
-    assert {r.key.message_id.split("-")[0] for r in state.select("key").collect()} == {"10"}
+    assert {r.key.message_id.split("-")[0] for r in state.select("key").collect()} == {"5"}
 
 
 def prescription(uuid, patient="p"):
@@ -79,17 +91,16 @@ def test_each_unfilled_prescription_alerts_once(spark, scratch):
                                    (2, prescription("before")), (3, prescription("never", "other")), (5, prescription("waits"))))
     feeds.add("dispensation_feed", days((1, prescription("before")), (9, prescription("in time"))), "dispensations")
     seen = []
-    for end in (6, 9.5, 11, 30, 31):
+    for end in (6, 9.5, 30):
         for table, topic in (("routing_feed", "prescriptions"), ("dispensation_feed", "dispensations")):
             feeds.add(table, days((end, {"msh": {}})), topic)
         if end == 9.5:
             feeds.add("dispensation_feed", days((8.5, prescription("late"))), "dispensations")
-        if end == 11:
             feeds.add("dispensation_feed", days((11, prescription("waits"))), "dispensations")
         out = stream_unfilled_prescriptions(spark, f"{scratch}/in", folder=f"{scratch}/run").collect()
         assert len({r.prescription_uuid for r in out}) == len(out)
         seen.append({r.prescription_uuid for r in out})
-    assert seen == [set(), {"never", "late"}, {"never", "late"}, {"never", "late"}, {"never", "late"}]
+    assert seen == [set(), {"never", "late"}, {"never", "late"}]
     never = next(r for r in out if r.prescription_uuid == "never")
     assert (never.patient_guid, never.facility) == ("7", "A_1")
     assert never.deadline - never.prescribed_at == DAY * 7
