@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from medroute.llm.packing import first_fit_decreasing, pack_all_documents, pack_documents, read_ranks
+from medroute.llm.packing import first_fit_decreasing, pack_all_documents, pack_documents, read_vocabulary
 from tests.conftest import tables
 from tests.llm.odd_rows import odd_docs
 
@@ -29,7 +29,6 @@ def test_first_fit_decreasing_equals_a_plain_search():
 
 def check(pieces, texts, length):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     places, by_doc = defaultdict(list), defaultdict(list)
     for r in pieces:
         places[r.sequence_id].append((r.offset, r.length))
@@ -60,6 +59,13 @@ def test_documents_fill_their_sequences(spark):
 def test_odd_rows_small_groups_and_empty_tables(spark, odd_docs):
     unique = odd_docs.dropDuplicates(["doc_id"])
     texts = dict(map(tuple, unique.select("doc_id", "text").collect()))
-    check(pack_documents(unique, read_ranks(), length=16, group_bytes=1000).collect(), texts, 16)
-    assert pack_documents(odd_docs, read_ranks()).filter("doc_id = 5").count() == 2
-    assert pack_documents(odd_docs.limit(0), read_ranks()).count() == 0
+    check(pack_documents(unique, read_vocabulary(), length=16, group_bytes=1000).collect(), texts, 16)
+    assert pack_documents(odd_docs, read_vocabulary()).filter("doc_id = 5").count() == 2
+    assert pack_documents(odd_docs.limit(0), read_vocabulary()).count() == 0
+
+
+def test_special_tokens_and_long_white_space_get_the_ids_of_the_tokenizer(spark):
+    texts = {1: " " * 3_000_000, 2: "\n" * 3_000_000 + "x", 3: "a<|endoftext|>b <|endoftext|>", 4: "<|endoftext", 5: "a" + " \t" * 200_000 + "b c",
+             6: "word " * 5000 + " " * 9_999 + "end"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    check(pack_documents(docs, read_vocabulary()).collect(), texts, 1024)
