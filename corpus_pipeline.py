@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from medroute.llm.mixing import WORD, mix_sources, share_targets
 from medroute.llm.near_duplicates import near_duplicates
-from medroute.llm.packing import pack_documents, read_ranks
+from medroute.llm.packing import pack_documents, read_vocabulary
 from medroute.llm.personal_data import fit, redacted, select_spans, with_candidates
 from medroute.llm.quality_rules import keep_good_texts
 from medroute.llm.storage import saved
@@ -50,7 +50,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in pieces, with their places in sequences of 1024 tokens."""
-    return pack_documents(docs, read_ranks())
+    return pack_documents(docs, read_vocabulary())
 
 
 STAGES = [
