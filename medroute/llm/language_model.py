@@ -2,10 +2,14 @@
 
 A small network predicts each word from the two words before and the two words
 after it.  The sum of the logarithms of these probabilities is a text's score.
-The network tells the most frequent words apart and sorts all others into
-classes.  Such a word's probability is that of its class, times its share of
-the class's occurrences in the corpus.  These counts are a table that grows
+The network tells the most frequent words apart and gives all others one of some
+shared ids.  Such a word's probability is that of its id, times its share of
+the id's occurrences in the corpus.  These counts are a table that grows
 with the corpus and is joined to the words of the texts.
+
+Ids are predicted in two steps, first a group of ids and then the id in it, so
+that a word takes some fifty outputs instead of one for every id.
+
 Training is data-parallel: in every round each partition of the corpus goes on
 from the same weights over all of its texts.  Each word is masked in its turn:
 the network learns to tell it from its neighbours alone.  The results are
@@ -14,6 +18,7 @@ averaged by the number of words behind them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,19 +64,24 @@ class CountedWords:
     counts: DataFrame
 
 
+def group_count(vocabulary: int) -> int:
+    """Into how many groups ids are put: about as many as a group then has ids."""
+    return 1 << (max(1, vocabulary).bit_length() - 1) // 2
+
+
 @dataclass
 class Network:
-    """Embeddings per neighbouring place, a hidden layer and a softmax over the vocabulary."""
+    """Embeddings per neighbouring place, a hidden layer, a softmax over groups of ids and one in each group."""
 
     inputs: np.ndarray  # place x (vocabulary and one id for "beyond the text") x hidden
-    outputs: np.ndarray  # hidden x vocabulary
+    outputs: np.ndarray  # hidden x (groups, and then the vocabulary group by group)
     bias: np.ndarray
 
     @classmethod
     def fresh(cls, vocabulary: int, hidden: int) -> Network:
-        rng = np.random.default_rng(0)
+        rng, outputs = np.random.default_rng(0), group_count(vocabulary) + vocabulary
         return cls(rng.normal(0, 0.1, (len(AROUND), vocabulary + 1, hidden)).astype(np.float32),
-                   rng.normal(0, 0.1, (hidden, vocabulary)).astype(np.float32), np.zeros(vocabulary, np.float32))
+                   rng.normal(0, 0.1, (hidden, outputs)).astype(np.float32), np.zeros(outputs, np.float32))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.inputs.ravel(), self.outputs.ravel(), self.bias])
@@ -80,34 +90,57 @@ class Network:
         a, b = self.inputs.size, self.inputs.size + self.outputs.size
         return Network(values[:a].reshape(self.inputs.shape).copy(), values[a:b].reshape(self.outputs.shape).copy(), values[b:].copy())
 
-    def _forward(self, words: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hidden values, weights in proportion to all probabilities, their sums, and the words' log-probabilities."""
-        hidden = np.tanh(sum(self.inputs[k][around[:, k]] for k in range(len(AROUND))))
-        weights = hidden @ self.outputs
-        weights += self.bias
-        weights -= weights.max(1, keepdims=True)
-        own = weights[np.arange(len(words)), words]
-        total = np.exp(weights, out=weights).sum(1)
-        return hidden, weights, total, own - np.log(total)
-
-    def log_probability(self, words: np.ndarray, around: np.ndarray, block: int = 1024) -> np.ndarray:
-        out = np.empty(len(words), np.float32)
+    def _hidden(self, around: np.ndarray) -> np.ndarray:
+        return np.tanh(sum(self.inputs[k][around[:, k]] for k in range(len(AROUND))))
+
+    def _choices(self, words: np.ndarray) -> Iterator[tuple[slice, np.ndarray | slice, np.ndarray]]:
+        """Each choice the network makes: among which outputs, for which of the words, and the right one for each."""
+        size = self.inputs.shape[1] - 1
+        groups = group_count(size)
+        width = -(-size // groups)
+        group = words // width
+        yield slice(0, groups), slice(None), group
+        order = np.argsort(group, kind="stable")
+        ends = np.cumsum(np.bincount(group, minlength=groups))
+        for g, (a, b) in enumerate(zip(ends - np.diff(ends, prepend=0), ends)):
+            if a < b:
+                rows = order[a:b]
+                yield slice(groups + g * width, groups + min(size, (g + 1) * width)), rows, words[rows] - g * width
+
+    def _probabilities(self, hidden: np.ndarray, outputs: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Outputs less their largest, weights in proportion to the probabilities, and the weights' sums."""
+        values = hidden @ self.outputs[:, outputs] + self.bias[outputs]
+        values -= values.max(1, keepdims=True)
+        weights = np.exp(values)
+        return values, weights, weights.sum(1)
+
+    def log_probability(self, words: np.ndarray, around: np.ndarray, block: int = 8192) -> np.ndarray:
+        out = np.zeros(len(words), np.float32)
         for a in range(0, len(words), block):
-            out[a:a + block] = self._forward(words[a:a + block], around[a:a + block])[3]
+            hidden, own = self._hidden(around[a:a + block]), out[a:a + block]
+            for outputs, rows, right in self._choices(words[a:a + block]):
+                values, _, total = self._probabilities(hidden[rows], outputs)
+                own[rows] += values[np.arange(len(right)), right] - np.log(total)
         return out
 
-    def learn(self, words: np.ndarray, around: np.ndarray, past: list[np.ndarray], rate: float = 0.1, batch: int = 256) -> None:
+    def learn(self, words: np.ndarray, around: np.ndarray, past: list[np.ndarray], rate: float = 0.1, batch: int = 2048) -> None:
         """Gradient steps whose size shrinks per weight with the gradients ``past`` has summed up."""
         for a in range(0, len(words), batch):
-            near, target = around[a:a + batch], words[a:a + batch]
-            hidden, error, total, _ = self._forward(target, near)
-            error /= total[:, None]
-            error[np.arange(len(target)), target] -= 1
-            error /= len(target)
-            back = (error @ self.outputs.T) * (1 - hidden ** 2)
-            for weights, sums, change in ((self.outputs, past[1], hidden.T @ error), (self.bias, past[2], error.sum(0))):
-                sums += change ** 2
-                weights -= rate * change / np.sqrt(sums + 1e-8)
+            near, targets = around[a:a + batch], words[a:a + batch]
+            hidden = self._hidden(near)
+            back = np.zeros_like(hidden)
+            for outputs, rows, right in self._choices(targets):
+                own = hidden[rows]
+                _, error, total = self._probabilities(own, outputs)
+                error /= total[:, None]
+                error[np.arange(len(right)), right] -= 1
+                error /= len(targets)
+                back[rows] += error @ self.outputs[:, outputs].T
+                for weights, sums, change in ((self.outputs[:, outputs], past[1][:, outputs], own.T @ error),
+                                              (self.bias[outputs], past[2][outputs], error.sum(0))):
+                    sums += change ** 2
+                    weights -= rate * change / np.sqrt(sums + 1e-8)
+            back *= 1 - hidden ** 2
             for k in range(len(AROUND)):
                 order = np.argsort(near[:, k], kind="stable")
                 own = near[order, k]
