@@ -10,7 +10,8 @@ merged.  A span is verified when it holds enough of the template's words.
 Templates are short notices and names, and whole license texts cut into
 passages that overlap by half, so that a quotation from any part of a license
 holds some passage in full.  What passages find side by side is one quotation.
-Words that several licenses share stand for each of them.
+Words that several licenses share support each of them, but a quotation that
+lies inside a longer one of another license is part of that and gives no label.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ TEMPLATES = [
             "the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("cc", "Licensed under CC BY-NC 4.0"),
     ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     *(("cc", f"CC {rights} {version}") for rights in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
       for version in ("1.0", "2.0", "2.5", "3.0", "4.0")),
@@ -132,9 +132,25 @@ def license_spans(docs: DataFrame, key: str, text_col: str = "text", near: int =
     order = Window.partitionBy("key", "label").orderBy("first_word", "last_word", "template")
     end = F.max("last_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
     joined = verified.withColumn("new", F.coalesce(F.col("first_word") - end > near, F.lit(True)).cast("int"))
-    return joined.withColumn("quotation", F.sum("new").over(order)).groupBy("key", "label", "quotation").agg(
-        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("score").alias("score")).select(
-            F.col("key").alias(key), "label", "first_word", "last_word", "score")
+    quoted = joined.withColumn("quotation", F.sum("new").over(order)).groupBy("key", "label", "quotation").agg(
+        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("score").alias("score"))
+    return best_explained(quoted).withColumnRenamed("key", key)
+
+
+def best_explained(quoted: DataFrame, longer: float = 1.5) -> DataFrame:
+    """Quotations without those inside a much longer one, whose license explains the same words better.
+
+    Much longer is ``longer`` times as long.  Licenses that explain about the
+    same words all stay.  Quotations of one label never lie inside each other.
+    """
+    length = F.col("last_word") - F.col("first_word") + 1
+    order = Window.partitionBy("key").orderBy("first_word", F.desc("last_word"))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    # Of the quotations that begin no later, the one that reaches farthest is the one to compare with.
+    outer = F.max(F.struct("last_word", length.alias("length"))).over(earlier)
+    inside = (F.col("outer.last_word") >= F.col("last_word")) & (F.col("outer.length") >= longer * length)
+    return quoted.withColumn("outer", outer).filter(~F.coalesce(inside, F.lit(False))).drop("outer", "quotation").select(
+        "key", "label", "first_word", "last_word", "score")
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,7 +1,11 @@
 """License names against a plain search, and quotations with changed words."""
 
+import random
 import re
+from collections import defaultdict
+from importlib.resources import files
 
+from medroute.llm import licenses
 from medroute.llm.licenses import TEMPLATES, document_licenses, license_spans, scan_licenses
 from tests.conftest import tables
 from tests.llm.odd_rows import odd_docs
@@ -55,6 +59,42 @@ def test_other_wordings_and_passages_from_within_a_license_are_found(spark):
     assert {r.doc_id: r.labels for r in found} == dict(enumerate(texts.values()))
 
 
+def test_each_license_text_gets_its_own_label_only(spark):
+    rng = random.Random(8)
+    folder = files("medroute.llm").joinpath("license_texts")
+    texts = {f.name: f.read_text("utf-8") for f in folder.iterdir()}
+    rows = []
+    for name, text in texts.items():
+        changed = re.sub(r"\w+", lambda m: "changed" if rng.random() < 0.05 else m[0], text)
+        rows += [(name, text), (name + " changed", changed)]
+    labels = defaultdict(set)
+    for r in license_spans(spark.createDataFrame(rows, "name string, text string"), "name").collect():
+        labels[r.name].add(r.label)
+    assert labels == {name: {re.split("[-. ]", name)[0]} for name, _ in rows}
+
+
+def test_votes_equal_a_plain_count(spark, monkeypatch):
+    body = TEMPLATES[1][1].lower().replace(",", "").split()
+    monkeypatch.setattr(licenses, "TEMPLATES", [("mit", " ".join(body))])
+    monkeypatch.setattr(licenses, "passages", list)
+    rng, rows, want = random.Random(10), [], {}
+    for i in range(80):
+        text = ["other"] * rng.randrange(9)
+        for _ in range(rng.randrange(3)):
+            text += [w for w in body if rng.random() > 0.08] + ["between"] * rng.choice([1, 50])
+        rows.append((i, " ".join(text)))
+        hits = sorted((at - t, t) for at in range(len(text) - 2) for t in range(len(body) - 2) if text[at:at + 3] == body[t:t + 3])
+        spans = []
+        for n, (diagonal, t) in enumerate(hits):
+            if not n or diagonal - hits[n - 1][0] > 3:
+                spans.append(set())
+            spans[-1].add(t)
+        scores = [len(x) / (len(body) - 2) for x in spans]
+        want[i] = max((x for x in scores if x >= 0.5), default=0)
+    found = license_spans(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", share=0.5).collect()
+    assert {i: max((r.score for r in found if r.doc_id == i), default=0) for i in want} == want
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     found = scan_licenses(odd_docs.withColumnRenamed("component", "label")).collect()
     assert len(found) == odd_docs.count() and {r.labels for r in found} == {""}
