@@ -123,8 +123,9 @@ class Network:
                 own[rows] += values[np.arange(len(right)), right] - np.log(total)
         return out
 
-    def learn(self, words: np.ndarray, around: np.ndarray, past: list[np.ndarray], rate: float = 0.1, batch: int = 2048) -> None:
+    def learn(self, words: np.ndarray, around: np.ndarray, past: list[np.ndarray], rate: float = 0.1, batch: int = 4096) -> None:
         """Gradient steps whose size shrinks per weight with the gradients ``past`` has summed up."""
+        around = around.astype(np.uint16 if self.inputs.shape[1] < 1 << 16 else np.uint32)  # short numbers sort faster
         for a in range(0, len(words), batch):
             near, targets = around[a:a + batch], words[a:a + batch]
             hidden = self._hidden(near)
@@ -132,9 +133,8 @@ class Network:
             for outputs, rows, right in self._choices(targets):
                 own = hidden[rows]
                 _, error, total = self._probabilities(own, outputs)
-                error /= total[:, None]
-                error[np.arange(len(right)), right] -= 1
-                error /= len(targets)
+                error *= (1 / (len(targets) * total))[:, None]
+                error[np.arange(len(right)), right] -= np.float32(1 / len(targets))
                 back[rows] += error @ self.outputs[:, outputs].T
                 for weights, sums, change in ((self.outputs[:, outputs], past[1][:, outputs], own.T @ error),
                                               (self.bias[outputs], past[2][outputs], error.sum(0))):
