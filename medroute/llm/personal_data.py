@@ -215,9 +215,12 @@ def with_candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def fit(found: DataFrame) -> dict[str, Trees]:
     """Trees of each kind from the candidates and base spans of a whole corpus."""
-    labels = [F.exists(F.col(f"base.{kind}"), lambda b: _overlaps(b, F.col("c"))).cast("int").alias(kind) for kind in KINDS]
-    rows = (found.select("base", F.posexplode("candidates").alias("i", "c"))
-            .select("c.*", *labels)
+    def labelled(c: Column) -> Column:
+        return F.struct(*(c[f].alias(f) for f in (*FEATURES, "fold")), *(
+            F.exists(F.col(f"base.{kind}"), lambda b: _overlaps(b, c)).cast("int").alias(kind) for kind in KINDS))
+
+    # Labelled before they become rows: else each row would hold all base spans of its text.
+    rows = (found.select(F.inline(F.transform("candidates", labelled)))
             .groupBy(*FEATURES, "fold").agg(*(F.sum(k).alias(k) for k in KINDS), F.count("*").alias("n")).collect())
     rows.sort(key=lambda r: tuple(r)[:len(FEATURES) + 1])
     return {kind: fit_trees([(tuple(r[f] for f in FEATURES), r["fold"], r[kind], r["n"]) for r in rows]) for kind in KINDS}
