@@ -23,15 +23,25 @@ from medroute.llm.storage import saved
 
 RECORD = ("record_id string, type string, url string, ip string, date string, content_type string, "
           "head binary, payload binary, payload_bytes long, payload_digest string, cut boolean")
-#: Fields of a header line after the URL, by version of the format.
-_FIELDS = {b"1": 4, b"2": 9}
-_LINE = re.compile(rb"^(?P<url>\S[^\n]*) (?P<ip>[0-9A-Fa-f.:]+) (?P<date>[0-9]{8,14}) (?P<type>\S+)(?P<more>( \S+)*) (?P<length>[0-9]+)$")
+#: Fields of a header line between the content type and the length, by version of the format.
+_FIELDS = {b"1": 0, b"2": 5}
+_LINE = re.compile(rb"^(?P<url>\S[^\n]*) (?P<ip>[0-9A-Fa-f.:]+) (?P<date>[0-9]{8,14}) (?P<rest>\S.*) (?P<length>[0-9]+)$")
+#: A content type, with a space only next to the parameters behind it.
+_TYPE = re.compile(rb"\S+|[^\s;]+ ?;.*")
 
 
 def _opened(content: bytes) -> bytes:
     return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
 
 
+def _content_type(rest: bytes, fields: int | None) -> bytes | None:
+    """The content type of a header line with ``fields`` more behind it; None if the line has others."""
+    if fields is None:
+        return rest.split(b" ")[0]
+    parts = rest.rsplit(b" ", fields) if fields else [rest]
+    return parts[0] if len(parts) == fields + 1 and _TYPE.fullmatch(parts[0]) else None
+
+
 def arc_records(content: bytes):
     """``(place, url, ip, date, content type, block, whether it is cut off)`` of each record of an ARC file.
 
@@ -42,11 +52,12 @@ def arc_records(content: bytes):
         stop = content.find(b"\n", at)
         stop = len(content) if stop < 0 else stop
         found = _LINE.match(content[at:stop].rstrip(b"\r"))
-        if not found or (fields and 4 + found["more"].count(b" ") != fields):
+        kind = found and _content_type(found["rest"], fields)
+        if not kind:
             at = stop + 1
             continue
         block = content[stop + 1:stop + 1 + int(found["length"])]
-        yield (at, *(found[x].decode("utf-8", "replace") for x in ("url", "ip", "date", "type")), block,
+        yield (at, *(x.decode("utf-8", "replace") for x in (found["url"], found["ip"], found["date"], kind)), block,
                len(block) < int(found["length"]))
         if found["url"].startswith(b"filedesc:"):
             fields = _FIELDS.get(block[:1])
