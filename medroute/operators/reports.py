@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medroute.functions import times
+from medroute.session import saved
 from medroute.settings import TWIN_PREFIX
 from medroute.sources.records import distinct_records
 
@@ -49,7 +50,8 @@ def destination_skew(routed_rows: DataFrame) -> DataFrame:
     no task sorts all destinations; only the table of volumes, which has far
     fewer rows, is summed up in one.
     """
-    counts = destination_counts(routed_rows).withColumn("_start", F.substring("destination", 1, 6))
+    # The counts are read several times below, and the messages behind them only once.
+    counts = saved(destination_counts(routed_rows), "destination_counts").withColumn("_start", F.substring("destination", 1, 6))
     groups = counts.groupBy("records", "_start").agg(F.count(F.lit(1)).alias("_n"))
     volumes = groups.groupBy("records").agg(F.sum("_n").alias("_n"))
     larger = Window.orderBy(F.desc("records")).rowsBetween(Window.unboundedPreceding, -1)
