@@ -49,7 +49,8 @@ def patients_on_treatment(disp: DataFrame, first_day: _dt.date, last_day: _dt.da
     visit = strict_date(F.col("next_visit_date"))
     end = F.when(visit.isNotNull(), F.least(visit, F.date_add(F.lit(last_day), 1)))
     # Of supplies that start on one day only the longest counts, so a patient has one row a day at most.
-    supplies = disp.where(~blank(F.col("patient_guid")) & F.col("message_time").isNotNull()).select("facility", "patient_guid", start.alias("start"), end.alias("end")).where(
+    supplies = disp.where(~blank(F.col("patient_guid")) & F.col("message_time").isNotNull()).select(
+        "facility", "patient_guid", start.alias("start"), end.alias("end")).where(
         "start < end").groupBy("facility", "patient_guid", "start").agg(F.max("end").alias("end"))
     patient = Window.partitionBy("facility", "patient_guid").orderBy("start")
     covered = F.max("end").over(patient.rowsBetween(Window.unboundedPreceding, -1))

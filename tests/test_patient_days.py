@@ -92,8 +92,8 @@ def test_overlapping_supplies_count_once(spark):
     rows = [("A", "p", at, "2026-02-10"), ("A", "p", at, "2026-02-06"), ("A", "p", at + DAY * 2, "2026-02-07"),
             ("A", "p", at + DAY * 12, "2026-02-20"), ("A", "q", at - DAY * 30, "2026-02-05"), ("B", "p", at, "2026-02-04"),
             (None, "p", at, "9999-12-31"), ("A", "r", at, "2026-02-03"), ("A", "r", at, "2026-02-30"), ("A", "r", at, None)]
-    no_time = spark.createDataFrame([("A", "s", None, "2026-02-20")], "facility string, patient_guid string, message_time timestamp_ntz, next_visit_date string")
-    df = spark.createDataFrame(rows, "facility string, patient_guid string, message_time timestamp_ntz, next_visit_date string")
+    schema = "facility string, patient_guid string, message_time timestamp_ntz, next_visit_date string"
+    df, no_time = spark.createDataFrame(rows, schema), spark.createDataFrame([("A", "s", None, "2026-02-20")], schema)
     days = [dt.date(2026, 2, 1) + DAY * i for i in range(28)]
     got = {(r.facility, r.day): r.patients for r in patient_days.patients_on_treatment(df.union(no_time), days[0], days[-1]).collect()}
     assert got == plain_coverage(rows, days)

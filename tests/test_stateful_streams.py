@@ -17,7 +17,8 @@ from medroute.streaming.prescriptions import stream_unfilled_prescriptions
 
 START = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
 HOUR, DAY = dt.timedelta(hours=1), dt.timedelta(days=1)
-RAW = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int, headers array<struct<key string, value binary>>"
+RAW = ("key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestamp_type int, "
+       "headers array<struct<key string, value binary>>")
 
 
 class Feeds:
