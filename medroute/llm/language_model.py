@@ -91,7 +91,7 @@ class Network:
         return Network(values[:a].reshape(self.inputs.shape).copy(), values[a:b].reshape(self.outputs.shape).copy(), values[b:].copy())
 
     def _hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.inputs[k][around[:, k]] for k in range(len(AROUND))))
+        return np.tanh(sum(self.inputs[k].take(around[:, k], axis=0) for k in range(len(AROUND))))
 
     def _choices(self, words: np.ndarray) -> Iterator[tuple[slice, np.ndarray | slice, np.ndarray]]:
         """Each choice the network makes: among which outputs, for which of the words, and the right one for each."""
@@ -145,7 +145,7 @@ class Network:
                 order = np.argsort(near[:, k], kind="stable")
                 own = near[order, k]
                 first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-                own, change = own[first], np.add.reduceat(back[order], first)
+                own, change = own[first], np.add.reduceat(back.take(order, axis=0), first)
                 past[0][k][own] += change ** 2
                 self.inputs[k][own] -= rate * change / np.sqrt(past[0][k][own] + 1e-8)
 
