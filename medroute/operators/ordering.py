@@ -13,27 +13,23 @@ def with_previous(df: DataFrame, keys, order, bucket: F.Column, carry) -> DataFr
 
     ``bucket`` must never decrease along ``order`` (for example the day of
     the first order column).  Rows are windowed per key and bucket, so no
-    task holds more than one bucket of a key; the first row of a bucket takes
-    the last row of the key's previous non-empty bucket from a per-bucket
-    summary, which has one row per key and bucket.  Adds nothing else.
+    task holds more than one bucket of a key; a copy of each bucket's last row
+    stands before the first row of the key's next non-empty bucket.  It is
+    shuffled there like any other row: without a join, no table of all keys can
+    be broadcast.  Adds nothing else.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     staged = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    lagged = staged.select(
-        "*", F.row_number().over(in_bucket).alias("_pos"),
-        *[F.lag(c).over(in_bucket).alias(f"previous_{c}") for c in carry])
     summary = staged.groupBy(*keys, "_bucket").agg(
         F.max(F.struct(*order, *[F.col(c).alias(f"_c_{c}") for c in carry])).alias("_last"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
-    links = summary.select(
-        *keys, "_bucket", *[F.lag(F.col("_last")[f"_c_{c}"]).over(by_bucket).alias(f"_link_{c}") for c in carry])
-    rest = lagged.where(F.col("_pos") > 1)
-    firsts = lagged.where(F.col("_pos") == 1).drop(*[f"previous_{c}" for c in carry]).join(
-        links, [*keys, "_bucket"]).select(
-        *[F.col(c) for c in lagged.columns if not c.startswith("previous_")],
-        *[F.col(f"_link_{c}").alias(f"previous_{c}") for c in carry])
-    return rest.unionByName(firsts).drop("_bucket", "_pos")
+    handed = summary.select(
+        *keys, F.lead("_bucket").over(by_bucket).alias("_bucket"), *[F.col("_last")[f"_c_{c}"].alias(c) for c in carry],
+        F.lit(True).alias("_handed")).where(F.col("_bucket").isNotNull())
+    rows = staged.withColumn("_handed", F.lit(False)).unionByName(handed, allowMissingColumns=True)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(F.desc("_handed"), *order)
+    return rows.select("*", *[F.lag(c).over(in_bucket).alias(f"previous_{c}") for c in carry]).where(
+        ~F.col("_handed")).drop("_bucket", "_handed")
 
 
 def with_latest(df: DataFrame, keys, order, bucket: F.Column, value: str) -> DataFrame:
@@ -41,18 +37,16 @@ def with_latest(df: DataFrame, keys, order, bucket: F.Column, value: str) -> Dat
 
     ``bucket`` is as in :func:`with_previous`, and so no task holds more than
     one bucket of a key; the last value of each is handed on by a summary with
-    one row per key and bucket.
+    one row per key and bucket, as a row that stands before those of the bucket.
     """
     keys, order = list(keys), list(order)
     staged = df.withColumn("_bucket", bucket)
-    so_far = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = staged.groupBy(*keys, "_bucket").agg(
         F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    before = summary.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bucket").alias("_b"),
-                            F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
-    here = staged.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-    same = F.col("_bucket").eqNullSafe(F.col("_b"))
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-    return here.join(before, same).withColumn(value, F.coalesce(value, "_before")).select(*df.columns)
+    handed = summary.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias(value),
+                            F.lit(True).alias("_handed")).where(F.col(value).isNotNull())
+    rows = staged.withColumn("_handed", F.lit(False)).unionByName(handed, allowMissingColumns=True)
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(F.desc("_handed"), *order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(value, F.last(value, ignorenulls=True).over(so_far)).where(~F.col("_handed")).select(*df.columns)

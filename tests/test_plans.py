@@ -1,13 +1,32 @@
 """Physical plans have the shape that scales: one parse per message, no
 Python in the routing path, filters at the scan, one shuffle."""
 
+import datetime as dt
 import re
 
 from conftest import tables
 
+from medroute.operators.care import PROFILE_DETAILS, with_profiles
 from medroute.plans import prime_jobs as prj
 from medroute.plans import routing_jobs as rj
 
+SERVED = ("partition int, offset long, timestamp timestamp, message_id string, patient_guid string, facility string, "
+          "message_time timestamp_ntz, next_visit_date string, drugs array<struct<medication_id string>>")
+TIME = dt.datetime(2026, 2, 1)
+
+
+def stored(spark, folder, rows, schema):
+    """Rows read from a file so small that Spark would broadcast them."""
+    path = f"{folder}/{len(schema)}"
+    spark.createDataFrame(rows, schema).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def served(spark, folder):
+    """Dispensations that are made up for the tests."""
+    return stored(spark, folder, [(0, i, TIME, f"m{i}", "p", f"F{i}", TIME + dt.timedelta(days=i), "2026-03-01", [("d",)])
+                                   for i in range(3)], SERVED)
+
 
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -36,3 +55,10 @@ def test_aggregates_are_partial(spark):
     df.count()
     text = plan_text(df)
     assert "partial_count" in text
+
+
+def test_profiles_are_found_without_a_broadcast(spark, scratch):
+    details = ", ".join(f"{c} string" for _, c in PROFILE_DETAILS)
+    versions = stored(spark, scratch, [("p", TIME, None, *"abcdef")], f"patient_guid string, valid_from timestamp_ntz, valid_to timestamp_ntz, {details}")
+    df = with_profiles(served(spark, scratch), versions)
+    assert "Broadcast" not in plan_text(df)
