@@ -182,7 +182,9 @@ def overlapping_supplies(disp: DataFrame, persons: DataFrame) -> DataFrame:
     ``disp``: dispensations, one per message id; ``persons``: ``patient_guid``
     and ``person_id``.  A supply lasts until the next visit date.  Each day is
     looked at by itself and compared with a summary of the days before, so a
-    person with very many dispensations is many small sorts.
+    person with very many dispensations is many small sorts.  Persons and days
+    grow with the dispensations, so both joins are hinted to shuffle them and
+    never to broadcast them.
     """
     person = ["person_id", "medication_id"]
     lines = disp.where(~blank(F.col("patient_guid")) & F.col("facility").isNotNull() & F.col("message_time").isNotNull()).select(
@@ -190,7 +192,7 @@ def overlapping_supplies(disp: DataFrame, persons: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.transform("drugs", lambda d: d["medication_id"]))).alias("medication_id")
     ).where(~blank(F.col("medication_id")))
     until = strict_date(F.col("next_visit_date"))
-    rows = lines.join(persons.select("patient_guid", "person_id"), "patient_guid").select(
+    rows = lines.join(persons.select("patient_guid", "person_id").hint("merge"), "patient_guid").select(
         "partition", "offset", *person, "message_id", "facility", "message_time",
         F.unix_date(F.to_date("message_time")).cast("long").alias("day"),
         times.ntz_epoch_micros(F.col("message_time")).alias("micros"),
@@ -199,7 +201,7 @@ def overlapping_supplies(disp: DataFrame, persons: DataFrame) -> DataFrame:
     daily = rows.groupBy(*person, "day", "facility").agg(F.max("supply").alias("supply"))
     before = _best_before(daily, person, "day", ["facility"]).select(
         *person, "day", "facility", F.col("best").alias("best_day"), F.col("second").alias("second_day"))
-    found = within.join(before, [*person, "day", "facility"])
+    found = within.join(before.hint("merge"), [*person, "day", "facility"])
     others = [F.when(F.col(c)["facility"] != F.col("facility"), F.col(c)["until"]) for c in ("best", "second", "best_day", "second_day")]
     date = F.to_date("message_time")
     return found.withColumn("covered_until", F.greatest(*others)).where(F.col("covered_until") > date).select(

@@ -6,7 +6,7 @@ import re
 
 from conftest import tables
 
-from medroute.operators.care import PROFILE_DETAILS, with_profiles
+from medroute.operators.care import PROFILE_DETAILS, overlapping_supplies, with_profiles
 from medroute.plans import prime_jobs as prj
 from medroute.plans import routing_jobs as rj
 
@@ -62,3 +62,9 @@ def test_profiles_are_found_without_a_broadcast(spark, scratch):
     versions = stored(spark, scratch, [("p", TIME, None, *"abcdef")], f"patient_guid string, valid_from timestamp_ntz, valid_to timestamp_ntz, {details}")
     df = with_profiles(served(spark, scratch), versions)
     assert "Broadcast" not in plan_text(df)
+
+
+def test_supplies_are_compared_without_a_broadcast(spark, scratch):
+    persons = stored(spark, scratch, [("p", "p")], "patient_guid string, person_id string")
+    df = overlapping_supplies(served(spark, scratch), persons)
+    assert "Broadcast" not in plan_text(df)
