@@ -1,0 +1,62 @@
+"""The ids of a bucket share their calls to the stream's state."""
+
+from collections import Counter
+from types import SimpleNamespace
+
+from pyspark.sql import Row
+
+from medroute.streaming.message_ids import DAY, HOUR, OncePerDay
+
+
+class State:
+    """Stands in for a list state and its handle, and counts the calls."""
+
+    def __init__(self):
+        self.entries, self.calls, self.timers = [], Counter(), []
+
+    def getListState(self, name, schema):
+        return self
+
+    def registerTimer(self, at):
+        self.calls["timer"] += 1
+        self.timers.append(at)
+
+    def get(self):
+        self.calls["get"] += 1
+        return iter(self.entries)
+
+    def put(self, entries):
+        self.calls["put"] += 1
+        self.entries = list(entries)
+
+    def appendList(self, entries):
+        self.calls["put"] += 1
+        self.entries = self.entries + list(entries)
+
+    def clear(self):
+        self.entries = []
+
+
+def clock(at):
+    return SimpleNamespace(getCurrentWatermarkInMs=lambda: at // 1000)
+
+
+def test_a_bucket_of_ids_takes_three_calls():
+    state, ids = State(), OncePerDay()
+    ids.init(state)
+    rows = [Row(message_id=f"m{i}", partition=0, offset=i + 1000 * again, at=i) for again in (0, 1) for i in range(1000)]
+    assert len(list(ids.handleInputRows(("t", 1), iter(rows), clock(0)))) == 1000
+    assert state.calls == {"get": 1, "put": 1, "timer": 1}
+    assert list(ids.handleInputRows(("t", 1), iter(rows), clock(0))) == []
+
+
+def test_ids_are_forgotten_after_a_day():
+    state, ids = State(), OncePerDay()
+    ids.init(state)
+    rows = [Row(message_id=f"m{i}", partition=0, offset=i, at=i * HOUR) for i in range(3)]
+    list(ids.handleInputRows(("t", 1), iter(rows), clock(0)))
+    for _ in range(3):
+        due = state.timers[-1] * 1000
+        assert due <= min(e[1] for e in state.entries) + DAY + HOUR
+        list(ids.handleExpiredTimer(("t", 1), clock(due), None))
+    assert state.entries == []
