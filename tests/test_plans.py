@@ -7,6 +7,7 @@ import re
 from conftest import tables
 
 from medroute.operators.care import PROFILE_DETAILS, overlapping_supplies, with_profiles
+from medroute.operators.patients import intervals
 from medroute.plans import prime_jobs as prj
 from medroute.plans import routing_jobs as rj
 
@@ -68,3 +69,7 @@ def test_supplies_are_compared_without_a_broadcast(spark, scratch):
     persons = stored(spark, scratch, [("p", "p")], "patient_guid string, person_id string")
     df = overlapping_supplies(served(spark, scratch), persons)
     assert "Broadcast" not in plan_text(df)
+
+
+def test_intervals_need_no_join(spark, scratch):
+    assert "Join" not in plan_text(intervals(served(spark, scratch)))
