@@ -194,51 +194,51 @@ def identity_links(spark: SparkSession, guids: DataFrame, edges: DataFrame) -> D
     """Connected components of the guid / ART-number graph.
 
     ``guids``: one column ``guid`` (every guid seen); ``edges``: ``guid``,
-    ``art``.  Pairs whose guid and ART number have no other partner form
-    their own component at once; only the remaining edges are iterated.
-    There each guid's label starts as itself; every round an ART number takes
+    ``art``.  Only ART numbers with several guids link anything, and only
+    their edges are iterated; every other ART number is counted for its guid.
+    Each linked guid's label starts as itself; every round an ART number takes
     the smallest label of its guids and a guid the smallest label of its ART
     numbers, and then the label of the guid that this label names, until no
     label changes.  Following labels so makes long chains shrink by a factor
     in every round.  Each round's labels are checkpointed to cut lineage.
+    All tables here grow with the number of patients, so the joins are hinted
+    to shuffle both sides and never to broadcast one.
     Output: guid, person_id (smallest guid of the component), guids,
     art_numbers.
     """
     checkpoint_dir(spark)
-    e = edges.select("guid", "art").distinct().checkpoint()
-    g_deg = e.groupBy("guid").agg(F.count(F.lit(1)).alias("g_deg"))
-    a_deg = e.groupBy("art").agg(F.count(F.lit(1)).alias("a_deg"))
-    graded = e.join(g_deg, "guid").join(a_deg, "art")
-    single = (F.col("g_deg") == 1) & (F.col("a_deg") == 1)
-    pair_labels = graded.where(single).select("guid", F.col("guid").alias("label"), "art")
-    linked = graded.where(~single).select("guid", "art").checkpoint()
+    arts = edges.groupBy("art").agg(F.min("guid").alias("guid"), (F.min("guid") < F.max("guid")).alias("shared"))
+    shared = arts.where("shared").select("art").hint("merge")
+    linked = edges.select("guid", "art").join(shared, "art").distinct().checkpoint()
 
     labels = linked.select("guid").distinct().withColumn("label", F.col("guid")).checkpoint()
     while True:
-        art_labels = linked.join(labels, "guid").groupBy("art").agg(F.min("label").alias("label"))
-        via_art = linked.join(art_labels, "art").groupBy("guid").agg(F.min("label").alias("via"))
-        near = (labels.join(via_art, "guid", "left")
+        art_labels = linked.join(labels.hint("merge"), "guid").groupBy("art").agg(F.min("label").alias("label"))
+        via_art = linked.join(art_labels.hint("merge"), "art").groupBy("guid").agg(F.min("label").alias("via"))
+        near = (labels.join(via_art.hint("merge"), "guid", "left")
                 .select("guid", F.col("label").alias("old"), F.least("label", F.coalesce("via", "label")).alias("label"))
                 .checkpoint())
         named = near.select(F.col("guid").alias("label"), F.col("label").alias("next"))
-        new = (near.join(named, "label")
+        new = (near.join(named.hint("merge"), "label")
                .select("guid", F.col("next").alias("label"), (F.col("next") < F.col("old")).alias("changed"))
                .checkpoint())
         labels = new.select("guid", "label")
         if new.where(F.col("changed")).limit(1).count() == 0:
             break
 
-    linked_arts = linked.join(labels, "guid").select("label", "art")
-    all_arts = linked_arts.unionByName(pair_labels.select("label", "art")).distinct()
-    guid_labels = labels.unionByName(pair_labels.select("guid", "label"))
-    alone = (guids.select("guid").distinct().join(guid_labels, "guid", "left_anti")
-             .withColumn("label", F.col("guid")))
-    everyone = guid_labels.unionByName(alone)
-    sizes = everyone.groupBy("label").agg(F.count(F.lit(1)).alias("guids"))
-    arts = all_arts.groupBy("label").agg(F.count(F.lit(1)).alias("art_numbers"))
-    return (everyone.join(sizes, "label").join(arts, "label", "left")
-            .select(F.col("guid").alias("patient_guid"), F.col("label").alias("person_id"), "guids",
-                    F.coalesce(F.col("art_numbers"), F.lit(0)).cast("bigint").alias("art_numbers")))
+    # Each ART number counts at one of its guids, and so once in its component.
+    none = F.lit(None).cast("string")
+    everyone = (guids.select("guid", none.alias("label"), F.lit(0).alias("arts"))
+                .unionByName(arts.select("guid", none.alias("label"), F.lit(1).alias("arts")))
+                .unionByName(labels.select("guid", "label", F.lit(0).alias("arts")))
+                .groupBy("guid").agg(F.max("label").alias("label"), F.sum("arts").alias("arts")).checkpoint())
+    alone = everyone.where(F.col("label").isNull()).select(
+        F.col("guid").alias("patient_guid"), F.col("guid").alias("person_id"), F.lit(1).cast("bigint").alias("guids"),
+        F.col("arts").alias("art_numbers"))
+    together = everyone.where(F.col("label").isNotNull())
+    sizes = together.groupBy("label").agg(F.count(F.lit(1)).alias("guids"), F.sum("arts").alias("art_numbers"))
+    return alone.unionByName(together.join(sizes.hint("merge"), "label").select(
+        F.col("guid").alias("patient_guid"), F.col("label").alias("person_id"), "guids", "art_numbers"))
 
 
 def facility_moves(disp: DataFrame) -> DataFrame:
