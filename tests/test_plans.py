@@ -7,7 +7,7 @@ import re
 from conftest import tables
 
 from medroute.operators.care import PROFILE_DETAILS, overlapping_supplies, with_profiles
-from medroute.operators.patients import intervals
+from medroute.operators.patients import facility_moves, intervals
 from medroute.plans import prime_jobs as prj
 from medroute.plans import routing_jobs as rj
 
@@ -73,3 +73,7 @@ def test_supplies_are_compared_without_a_broadcast(spark, scratch):
 
 def test_intervals_need_no_join(spark, scratch):
     assert "Join" not in plan_text(intervals(served(spark, scratch)))
+
+
+def test_facility_moves_need_no_join(spark, scratch):
+    assert "Join" not in plan_text(facility_moves(served(spark, scratch)))
